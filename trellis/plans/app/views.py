@@ -88,8 +88,8 @@ def funnel_conversion(star: Star) -> DataFrame:
         [
             ("Install", star.dim_users),
             ("Launch", star.fact_sessions),
-            ("FTUE Start", star.fact_ftue.where(F.col("ftue_stage") == "start")),
-            ("FTUE Finish", star.fact_ftue.where(F.col("ftue_stage") == "finish")),
+            ("FTUE Start", star.fact_ftue, F.col("ftue_stage") == "start"),
+            ("FTUE Finish", star.fact_ftue, F.col("ftue_stage") == "finish"),
             ("Toy Unlock", star.fact_toy_unlock),
         ],
         user="usr_id",
