@@ -7,6 +7,7 @@ absent from ``dim_users`` -- are returned (and written) apart with the rule they
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from trellis.operators.dedupe import asc, asc_nulls_last, keep_first
 from trellis.operators.keys import first_free_id, insert_new_keys, surrogate_key
 from trellis.operators.quality import any_rule, failed_rule, not_null_violations, orphan_rows
 from trellis.plans.app import staging
-from trellis.sources.tables import read_if_exists, write_table
+from trellis.session import ensure_checkpoint_dir
+from trellis.sources.tables import read_if_exists, target_root, write_table
 
 DIM_USERS_SCHEMA = "usr_id string, platform string, install_date date"
 DIM_FTUE_STEPS_SCHEMA = "ftue_step_id int, ftue_steps string, action_order smallint"
@@ -75,6 +77,23 @@ def _with_known_user(df: DataFrame, users: DataFrame) -> DataFrame:
     return df.join(known, "usr_id", "left")
 
 
+def _stage(rows: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    """The deduplicated rows a fact is split from, materialised once when they feed two writes."""
+    return materialize(rows) if materialize is not None else rows
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to the session's checkpoint folder and read back from there.
+
+    The loaded and the rejected part of a fact both come from the same deduplicated rows;
+    checkpointing them computes the deduplication once, and the two writes then read the
+    checkpoint, which lives on the shared folder and so survives lost executors.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark, target_root(spark) + "/_checkpoints")
+    return rows.checkpoint(eager=True)
+
+
 def _split(df: DataFrame, rules: dict, columns: list) -> tuple[DataFrame, DataFrame]:
     bad = any_rule(rules)
     loaded = df.where(~bad).select(*columns)
@@ -82,9 +101,11 @@ def _split(df: DataFrame, rules: dict, columns: list) -> tuple[DataFrame, DataFr
     return loaded, rejected
 
 
-def fact_sessions(launches: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fact_sessions(
+    launches: DataFrame, users: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(loaded, rejected) session facts from deduplicated valid launches."""
-    rows = _with_known_user(staging.dedupe_launches(launches), users)
+    rows = _stage(_with_known_user(staging.dedupe_launches(launches), users), materialize)
     rules = {
         "missing_session_id": F.col("session_id").isNull(),
         "missing_time_spent": F.col("time_spent").isNull(),
@@ -101,9 +122,11 @@ def fact_sessions(launches: DataFrame, users: DataFrame) -> tuple[DataFrame, Dat
     return loaded, rejected.drop("_known")
 
 
-def fact_ftue(ftue: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fact_ftue(
+    ftue: DataFrame, users: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(loaded, rejected) tutorial facts; the stage is stored lower-cased and right-trimmed."""
-    rows = _with_known_user(staging.dedupe_ftue(ftue), users)
+    rows = _stage(_with_known_user(staging.dedupe_ftue(ftue), users), materialize)
     rules = {
         "missing_ftue_steps": F.col("ftue_steps").isNull(),
         "missing_time_spent": F.col("time_spent").isNull(),
@@ -121,9 +144,11 @@ def fact_ftue(ftue: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     return loaded, rejected.drop("_known")
 
 
-def fact_toy_unlock(unlocks: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fact_toy_unlock(
+    unlocks: DataFrame, users: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(loaded, rejected) toy-unlock facts; ``isnewtoy`` becomes ``is_new_toy``."""
-    rows = _with_known_user(staging.dedupe_unlocks(unlocks), users)
+    rows = _stage(_with_known_user(staging.dedupe_unlocks(unlocks), users), materialize)
     rules = {
         "missing_session_id": F.col("session_id").isNull(),
         "missing_toy_amount": F.col("toy_amount").isNull(),
@@ -240,9 +265,9 @@ def star_load(
     """
     users = load_dim_users(spark, installs, target)
     steps = load_dim_ftue_steps(spark, ftue, target)
-    sessions = load_fact(spark, fact_sessions(launches, users), target, "fact_sessions")
-    tutorial = load_fact(spark, fact_ftue(ftue, users), target, "fact_ftue")
-    toys = load_fact(spark, fact_toy_unlock(unlocks, users), target, "fact_toy_unlock")
+    sessions = load_fact(spark, fact_sessions(launches, users, checkpointed), target, "fact_sessions")
+    tutorial = load_fact(spark, fact_ftue(ftue, users, checkpointed), target, "fact_ftue")
+    toys = load_fact(spark, fact_toy_unlock(unlocks, users, checkpointed), target, "fact_toy_unlock")
     return Star(users, steps, sessions, tutorial, toys)
 
 
