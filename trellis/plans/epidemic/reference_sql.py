@@ -47,3 +47,19 @@ FROM {COUNTRY} d JOIN (SELECT DISTINCT location, date, new_vaccinations FROM cov
 EPI_ROLLING_VACCINATIONS = f"""SELECT *, {pct('rolling_people_vaccinated', 'population')} AS percent_vaccinated
 FROM ({ROLLING})"""
 EPI_VACCINATION_VIEW = ROLLING
+EPI_VACCINATION_MILESTONES = f"""WITH first_case AS (
+  SELECT location, min(CASE WHEN total_cases > 0 THEN date END) AS first_case_date FROM {COUNTRY} GROUP BY location),
+doses AS (SELECT * FROM covid_vaccinations WHERE continent IS NOT NULL),
+first_dose AS (
+  SELECT location, min(CASE WHEN coalesce(total_vaccinations, 0) > 0 OR coalesce(new_vaccinations, 0) > 0 THEN date END)
+    AS first_vaccination_date FROM doses GROUP BY location),
+covered AS (
+  SELECT d.location, min(d.date) AS share_date
+  FROM doses d JOIN (SELECT DISTINCT location, date, population FROM {COUNTRY} WHERE population > 0) p
+    ON d.location = p.location AND d.date = p.date
+  WHERE d.people_vaccinated IS NOT NULL AND d.people_vaccinated * 100 >= p.population * 10
+  GROUP BY d.location)
+SELECT c.location, c.first_case_date, f.first_vaccination_date,
+  CAST(f.first_vaccination_date - c.first_case_date AS INTEGER) AS days_to_first_vaccination,
+  v.share_date, CAST(v.share_date - f.first_vaccination_date AS INTEGER) AS days_to_share
+FROM first_case c LEFT JOIN first_dose f ON c.location = f.location LEFT JOIN covered v ON c.location = v.location"""

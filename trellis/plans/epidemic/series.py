@@ -116,3 +116,42 @@ def publish_vaccination_view(spark: SparkSession, deaths: DataFrame, vaccination
     """Publish the running dose totals (without the percentage) as view ``name``; returns the view."""
     rolling_vaccinations(deaths, vaccinations).drop("percent_vaccinated").createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def vaccination_milestones(deaths: DataFrame, vaccinations: DataFrame, share_pct: int = 10) -> DataFrame:
+    """Per country: first case, first vaccination, first day ``share_pct``% had a first dose.
+
+    ``days_to_first_vaccination`` runs from the first reported case to the first day with
+    doses given; ``days_to_share`` from that day to the first day on which people with at
+    least one dose reach ``share_pct`` percent of the population. Each milestone is a
+    per-country minimum (partial aggregation before the shuffle), and the only row-level
+    join pairs vaccination days with their population, on (location, date). Countries
+    never reaching a milestone get NULL there.
+    """
+    countries = country_rows(deaths)
+    first_case = countries.groupBy("location").agg(
+        F.min(F.when(F.col("total_cases") > 0, F.col("date"))).alias("first_case_date")
+    )
+    doses = vaccinations.where(F.col("continent").isNotNull())
+    gave_doses = (F.coalesce(F.col("total_vaccinations"), F.lit(0.0)) > 0) | (
+        F.coalesce(F.col("new_vaccinations"), F.lit(0.0)) > 0
+    )
+    first_dose = doses.groupBy("location").agg(F.min(F.when(gave_doses, F.col("date"))).alias("first_vaccination_date"))
+    population = countries.where(F.col("population") > 0).select("location", "date", "population").distinct()
+    covered = (
+        doses.where(F.col("people_vaccinated").isNotNull())
+        .select("location", "date", "people_vaccinated")
+        .join(population, ["location", "date"], "inner")
+        .where(F.col("people_vaccinated") * 100 >= F.col("population") * share_pct)
+        .groupBy("location")
+        .agg(F.min("date").alias("share_date"))
+    )
+    joined = first_case.join(first_dose, "location", "left").join(covered, "location", "left")
+    return joined.select(
+        "location",
+        "first_case_date",
+        "first_vaccination_date",
+        F.datediff("first_vaccination_date", "first_case_date").alias("days_to_first_vaccination"),
+        "share_date",
+        F.datediff("share_date", "first_vaccination_date").alias("days_to_share"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.plans.property import cleaning
+from trellis.plans.property import cleaning, market
 from trellis.sources.tables import read_table, target_dir, write_table
 
 
@@ -72,3 +72,8 @@ def property_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{target_dir(spark, data_dir)}/housing_clean"
     write_table(cleaning.clean(_housing(spark, data_dir)), path)
     return spark.read.parquet(path)
+
+
+def property_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and prices per city and sale year, over the cleaned and de-duplicated sales."""
+    return market.sales_by_city(cleaning.clean(_housing(spark, data_dir)))

@@ -74,3 +74,7 @@ PROPERTY_CLEAN = f"""SELECT unique_id, parcel_id, land_use, sale_price, legal_re
   CASE WHEN len({_PARTS}) >= 2 THEN trim({_PARTS}[len({_PARTS}) - 1]) END AS ownersplitcity,
   trim({_PARTS}[len({_PARTS})]) AS ownersplitstate
 FROM ({DEDUPED})"""
+PROPERTY_SALES_BY_CITY = f"""SELECT propertysplitcity AS city, year(saledateconverted) AS sale_year, count(*)::BIGINT AS sales,
+  sum(sale_price) AS total_sale_price, avg(sale_price) AS avg_sale_price,
+  avg(CASE WHEN acreage > 0 THEN sale_price / acreage END) AS avg_price_per_acre
+FROM ({PROPERTY_CLEAN}) GROUP BY 1, 2"""
