@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.llm import decontaminate, line_dedup, quality, sentencepiece_bpe, sharding, simhash, url_filter
+from trellis.llm import decontaminate, language_model, line_dedup, quality, repeated_passages, sentencepiece_bpe, sharding, simhash, url_filter
 from trellis.llm.texts import id_fold
 from trellis.llm.workspace import Workspace
 
@@ -77,3 +77,15 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages").select("page_id", url_filter.host_of(url).alias("host"), url_filter.path_of(url).alias("path"))
     judged = pages.withColumn("judged", url_filter.matched_rule(F.col("host"), F.col("path"), PAGE_RULES))
     return judged.select("page_id", "host", "path", "judged.rule", F.coalesce("judged.verdict", F.lit("allow")).alias("verdict"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bigram-model score of every document, learned from six sevenths of them."""
+    return language_model.scores(_table(spark, data_dir, "documents"), Workspace(spark, "language-model"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, bytes removed because a smaller document holds them, and a digest of the rest."""
+    found = repeated_passages.without_repeats(_table(spark, data_dir, "documents"), Workspace(spark, "passages"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

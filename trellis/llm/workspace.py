@@ -6,6 +6,7 @@ executor costs the tasks it ran, never the passes before.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -37,7 +38,13 @@ class Workspace:
         self._made: set[str] = set()
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as a table of this run and return it read back."""
+        """Write ``df`` as a table of this run and return it read back.
+
+        Spark deletes the shuffle files of earlier passes once the driver has collected what
+        referred to them, so that is done first and passes do not pile up on disk.
+        """
+        gc.collect()
+        self.spark._jvm.System.gc()
         path = f"{self.root}/{name}"
         df.write.parquet(path)
         self._made.add(name)
