@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.llm import decontaminate, language_model, line_dedup, quality, repeated_passages, sentencepiece_bpe, sharding, simhash, url_filter
+from trellis.llm import (
+    decontaminate,
+    embedding_dedup,
+    language_model,
+    line_dedup,
+    quality,
+    repeated_passages,
+    sentencepiece_bpe,
+    sharding,
+    simhash,
+    url_filter,
+)
 from trellis.llm.texts import id_fold
 from trellis.llm.workspace import Workspace
 
@@ -89,3 +100,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_passages.without_repeats(_table(spark, data_dir, "documents"), Workspace(spark, "passages"))
     removed = F.col("n_bytes") - F.octet_length("kept")
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-copy group of every embedding."""
+    return embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"), Workspace(spark, "embeddings"))
