@@ -10,7 +10,7 @@ block, not one a text.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -53,3 +53,19 @@ def cut(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
     bounds = np.searchsorted(bucket, np.arange(buckets + 1))
     for b in np.flatnonzero(np.diff(bounds)):
         yield int(b), slice(int(bounds[b]), int(bounds[b + 1]))
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """An array byte by byte: all first bytes, then all second ones, and so on.
+
+    The high bytes of sorted keys and of small counts then stand in runs, which Spark's
+    shuffle and Parquet compress to almost nothing.
+    """
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes() if len(values) else b""
+
+
+def from_planes(parts: Iterable[bytes], kind: type) -> np.ndarray:
+    """The arrays that ``to_planes`` wrote, end to end."""
+    width = np.dtype(kind).itemsize
+    arrays = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(width, -1).T).view(kind).ravel() for x in parts if len(x)]
+    return np.concatenate(arrays) if arrays else np.zeros(0, kind)

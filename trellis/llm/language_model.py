@@ -22,7 +22,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 
-from trellis.llm.blocks import cut, packed
+from trellis.llm.blocks import cut, from_planes, packed, to_planes
 from trellis.llm.texts import fold_of, words
 from trellis.llm.workspace import Workspace
 
@@ -71,7 +71,7 @@ def _asked(frames: Iterator[pd.DataFrame], order: int, buckets: int, folds: int,
             for n in range(order):
                 sorting = np.argsort(grams.keys[n])
                 keys, counts = grams.keys[n][sorting], grams.own[n][sorting].astype(np.uint32)
-                rows += [(block, n, b, keys[part].tobytes(), counts[part].tobytes()) for b, part in cut(keys, buckets)]
+                rows += [(block, n, b, to_planes(keys[part]), to_planes(counts[part])) for b, part in cut(keys, buckets)]
             yield pd.DataFrame(rows, columns=["block", "size", "bucket", "keys", "counts"])
 
 
@@ -80,8 +80,7 @@ def _answered(frame: pd.DataFrame) -> pd.DataFrame:
 
     One more row, for block -1, holds the bucket's training tokens and distinct words.
     """
-    keys = np.frombuffer(b"".join(frame["keys"]), np.uint64)
-    own = np.frombuffer(b"".join(frame["counts"]), np.uint32)
+    keys, own = from_planes(frame["keys"], np.uint64), from_planes(frame["counts"], np.uint32)
     distinct, place = np.unique(keys, return_inverse=True)
     total = np.bincount(place, weights=own).astype(np.int64)
     size, bucket = int(frame["size"].iloc[0]), int(frame["bucket"].iloc[0])
@@ -91,11 +90,11 @@ def _answered(frame: pd.DataFrame) -> pd.DataFrame:
         now = total[place[start:end]]
         more = now != own[start:end]
         if more.any():
-            rows.append((block, size, bucket, keys[start:end][more].tobytes(), now[more].tobytes()))
+            rows.append((block, size, bucket, to_planes(keys[start:end][more]), to_planes(now[more])))
         start = end
     if size == 0:
         real = distinct != np.uint64(xxhash.xxh64_intdigest(_START))
-        rows.append((-1, size, bucket, b"", np.array([total[real].sum(), (total[real] > 0).sum()]).tobytes()))
+        rows.append((-1, size, bucket, b"", to_planes(np.array([total[real].sum(), (total[real] > 0).sum()]))))
     return pd.DataFrame(rows, columns=["block", "size", "bucket", "keys", "counts"])
 
 
@@ -155,8 +154,8 @@ def _scored(blocks: pd.DataFrame, answers: pd.DataFrame, order: int, folds: int,
             told = answers[answers["size"] == n]
             if len(told):
                 sorting = np.argsort(grams.keys[n])
-                keys = np.frombuffer(b"".join(told["keys"]), np.uint64)
-                counts[n][sorting[np.searchsorted(grams.keys[n], keys, sorter=sorting)]] = np.frombuffer(b"".join(told["counts"]), np.int64)
+                keys = from_planes(told["keys"], np.uint64)
+                counts[n][sorting[np.searchsorted(grams.keys[n], keys, sorter=sorting)]] = from_planes(told["counts"], np.int64)
         automaton = Automaton(grams, counts, tokens, types, weight)
         known = counts[0][grams.tokens]
         base = np.log10((known + 1) / (tokens + types + 1))
@@ -185,7 +184,7 @@ def scores(docs: DataFrame, workspace: Workspace, order: int = 2, folds: int = 7
     answers = workspace.save(asked.groupBy("size", "bucket").applyInPandas(_answered, _COUNTS), "answers")
     tokens = types = 0
     for row in answers.where("block = -1").select("counts").toLocalIterator():
-        part = np.frombuffer(row.counts, np.int64)
+        part = from_planes([row.counts], np.int64)
         tokens, types = tokens + int(part[0]), types + int(part[1])
 
     def scored(own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:

@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from trellis.llm.blocks import cut, packed
+from trellis.llm.blocks import cut, from_planes, packed, to_planes
 from trellis.llm.workspace import Workspace
 
 _PIECE = 16
@@ -126,26 +126,22 @@ def _each(frame: pd.DataFrame, length: int) -> Iterator[tuple[int, _Suffixes]]:
 
 
 def _rows(block: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> list[tuple]:
-    return [(block, b, keys[part].tobytes(), docs[part].tobytes()) for b, part in cut(keys, buckets)]
+    return [(block, b, to_planes(keys[part]), to_planes(docs[part])) for b, part in cut(keys, buckets)]
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["block", "bucket", "keys", "docs"])
 
 
-def _joined(column: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
-
-
 def _shared_pieces(frame: pd.DataFrame) -> pd.DataFrame:
     """For one bucket, each block's pieces that other blocks hold too."""
-    distinct, place, count = np.unique(_joined(frame["keys"], np.uint64), return_inverse=True, return_counts=True)
+    distinct, place, count = np.unique(from_planes(frame["keys"], np.uint64), return_inverse=True, return_counts=True)
     rows, start = [], 0
     for block, keys in zip(frame["block"], frame["keys"], strict=True):
         stop = start + len(keys) // 8
         found = distinct[place[start:stop][count[place[start:stop]] > 1]]
         if len(found):
-            rows.append((block, int(frame["bucket"].iloc[0]), found.tobytes(), b""))
+            rows.append((block, int(frame["bucket"].iloc[0]), to_planes(found), b""))
         start = stop
     return _frame(rows)
 
@@ -153,7 +149,7 @@ def _shared_pieces(frame: pd.DataFrame) -> pd.DataFrame:
 def _smallest_holders(frame: pd.DataFrame) -> pd.DataFrame:
     """For one bucket, the suffixes of each block that a smaller document elsewhere holds."""
     levels = SuffixLevels()
-    batches = [(b, np.frombuffer(k, np.uint64), np.frombuffer(d, np.int64)) for b, k, d in zip(frame["block"], frame["keys"], frame["docs"], strict=True)]
+    batches = [(b, from_planes([k], np.uint64), from_planes([d], np.int64)) for b, k, d in zip(frame["block"], frame["keys"], frame["docs"], strict=True)]
     for _, keys, docs in batches:
         levels.add(keys, docs)
     rows = []
@@ -161,23 +157,23 @@ def _smallest_holders(frame: pd.DataFrame) -> pd.DataFrame:
         holder = levels.smallest(keys, docs)
         less = holder < docs
         if less.any():
-            rows.append((block, int(frame["bucket"].iloc[0]), keys[less].tobytes(), holder[less].tobytes()))
+            rows.append((block, int(frame["bucket"].iloc[0]), to_planes(keys[less]), to_planes(holder[less])))
     return _frame(rows)
 
 
 def _first_holders(texts: _Suffixes, told: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Candidate places, each one's distinct fingerprint, the fingerprints, and the smallest id here."""
     own, inside = texts.asked_pieces(texts.pieces())
-    some, prints = texts.candidates(np.unique(np.concatenate([own[inside], _joined(told["keys"], np.uint64)])))
+    some, prints = texts.candidates(np.unique(np.concatenate([own[inside], from_planes(told["keys"], np.uint64)])))
     keys, first, place = np.unique(prints, return_index=True, return_inverse=True)
     return some, place, keys, texts.ids[texts.doc[some[first]]]
 
 
 def _cleaned(texts: _Suffixes, pieces: pd.DataFrame, holders: pd.DataFrame) -> Iterator[tuple]:
     some, place, keys, smallest = _first_holders(texts, pieces)
-    told = _joined(holders["keys"], np.uint64)
+    told = from_planes(holders["keys"], np.uint64)
     smallest = smallest.copy()
-    smallest[np.searchsorted(keys, told)] = _joined(holders["docs"], np.int64)
+    smallest[np.searchsorted(keys, told)] = from_planes(holders["docs"], np.int64)
     hit = texts.starts[some[smallest[place] < texts.ids[texts.doc[some]]]]
     change = np.zeros(len(texts.values) + 1, np.int64)
     np.add.at(change, hit, 1)
