@@ -169,7 +169,7 @@ def _scored(blocks: pd.DataFrame, answers: pd.DataFrame, order: int, folds: int,
     return out.astype({"doc_id": "Int64"})
 
 
-def scores(docs: DataFrame, workspace: Workspace, order: int = 2, folds: int = 7, fold: int = 2, weight: float = 200.0, block: int = 4 << 20) -> DataFrame:
+def scores(docs: DataFrame, workspace: Workspace, order: int = 2, folds: int = 7, fold: int = 2, weight: float = 200.0, block: int = 5 << 19) -> DataFrame:
     """Score every text with a model of the texts outside ``fold``.
 
     Words are split at ASCII white space with A-Z lower-cased; each text ends with one end
@@ -180,8 +180,11 @@ def scores(docs: DataFrame, workspace: Workspace, order: int = 2, folds: int = 7
     """
     blocks = workspace.save(packed(docs, lambda text: b" ".join(words(text)) + b"\n", block), "blocks")
     buckets = max(256, blocks.count() // 4)
-    asked = blocks.mapInPandas(lambda frames: _asked(frames, order, buckets, folds, fold), _COUNTS)
-    answers = workspace.save(asked.groupBy("size", "bucket").applyInPandas(_answered, _COUNTS), "answers")
+
+    def asked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _asked(frames, order, buckets, folds, fold)
+
+    answers = workspace.save(blocks.mapInPandas(asked, _COUNTS).groupBy("size", "bucket").applyInPandas(_answered, _COUNTS), "answers")
     tokens = types = 0
     for row in answers.where("block = -1").select("counts").toLocalIterator():
         part = from_planes([row.counts], np.int64)

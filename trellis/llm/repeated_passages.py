@@ -5,9 +5,11 @@ sorted array of them is a block's suffix array. Per range of fingerprints, the b
 enter a logarithmic index family: levels of sorted arrays, equal-sized ones merged as they
 meet, from which each block learns the smallest document that holds each of its suffixes.
 
-Most suffixes occur once and never enter. Equal strings have equal smallest 16-byte pieces,
-so a first pass exchanges only those pieces, about one for every 18 bytes, and only suffixes
-whose piece occurs in several documents go on.
+Two shortcuts keep nearly all suffixes out of the exchange and lose none. Equal strings have
+equal smallest 16-byte pieces, so a first pass exchanges only those pieces, about one for every
+18 bytes, and suffixes go on only if their piece occurs in several documents. The same pass
+exchanges 128-byte stretches that start where a hash of the text says so; a stretch that a
+smaller document holds goes whole, and with it all suffixes within.
 """
 
 from __future__ import annotations
@@ -23,9 +25,14 @@ from trellis.llm.blocks import cut, from_planes, packed, to_planes
 from trellis.llm.workspace import Workspace
 
 _PIECE = 16
+_STRETCH = 128
+#: Stretches start at pieces whose hash has these bits clear: one in 16.
+_STARTS = np.uint64(15)
 _BASE = 0x9E3779B97F4A7C15
 _NO_ID = -(2**63)
-_ASKED = "block long, bucket int, keys binary, docs binary"
+#: What keys are hashes of.
+_PIECES, _STRETCHES, _STRINGS = range(3)
+_ASKED = "block long, kind int, bucket int, keys binary, docs binary"
 _KEPT = "doc_id long, n_bytes long, starts array<long>, stops array<long>, kept binary"
 
 
@@ -59,7 +66,7 @@ class SuffixLevels:
 
 
 class _Suffixes:
-    """A block's texts in order of id, and the whole strings of ``length`` bytes within them."""
+    """A block's texts in order of id, and all strings of ``length`` bytes within them."""
 
     def __init__(self, doc_ids: list, sizes: list, data: bytes, length: int):
         raw = zlib.decompress(data)
@@ -110,14 +117,49 @@ class _Suffixes:
         last = np.r_[first[1:], len(keys)] - 1 if len(keys) else first
         return keys[first], self.ids[doc[first]] != self.ids[doc[last]]
 
-    def candidates(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Strings whose piece is among the sorted ``shared`` ones: their places and fingerprints."""
-        pieces = self.pieces()
-        if not len(shared) or not len(pieces):
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of stretches within one text."""
+        if len(self.values) < _STRETCH or self.length > _STRETCH:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        at = np.minimum(np.searchsorted(shared, pieces), len(shared) - 1)
-        some = np.flatnonzero(shared[at] == pieces)
-        return some, self._hashes(self.length)[self.starts[some]]
+        hashes = self._hashes(_STRETCH)
+        at = np.flatnonzero(self._hashes(_PIECE)[: len(hashes)] & _STARTS == 0)
+        at = at[at + _STRETCH <= (self.begins + self.sizes)[self.text_at(at)]]
+        return at, hashes[at]
+
+    def text_at(self, places: np.ndarray) -> np.ndarray:
+        """Number of the text that holds each place."""
+        return np.searchsorted(self.begins + self.sizes, places, "right")
+
+    def smallest(self, hashes: np.ndarray, ids: np.ndarray, told: pd.DataFrame) -> np.ndarray:
+        """Smallest document known to hold each string, here or, where told, elsewhere."""
+        keys, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        least = ids[first]
+        least[np.searchsorted(keys, from_planes(told["keys"], np.uint64))] = from_planes(told["docs"], np.int64)
+        return least[place]
+
+    def gone_stretches(self, told: pd.DataFrame) -> np.ndarray:
+        """Places of stretches that a smaller document holds."""
+        at, hashes = self.stretches()
+        ids = self.ids[self.text_at(at)]
+        return at[self.smallest(hashes, ids, told) < ids]
+
+    def open_strings(self, pieces: pd.DataFrame, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Strings with a shared piece and outside all ``gone`` stretches: places, fingerprints, ids."""
+        found = self.pieces()
+        own, inside = self.asked_pieces(found)
+        shared = np.unique(np.concatenate([own[inside], from_planes(pieces["keys"], np.uint64)]))
+        if not len(shared) or not len(found):
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        settled = covered(gone, _STRETCH - self.length + 1, len(self.values))[self.starts] if self.length <= _STRETCH else False
+        at = np.minimum(np.searchsorted(shared, found), len(shared) - 1)
+        some = np.flatnonzero((shared[at] == found) & ~np.asarray(settled))
+        return self.starts[some], self._hashes(self.length)[self.starts[some]], self.ids[self.doc[some]]
+
+
+def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Which of ``size`` places lie within ``length`` of a start."""
+    change = np.bincount(starts, minlength=size + length + 1) - np.bincount(starts + length, minlength=size + length + 1)
+    return np.cumsum(change)[:size] > 0
 
 
 def _each(frame: pd.DataFrame, length: int) -> Iterator[tuple[int, _Suffixes]]:
@@ -125,12 +167,22 @@ def _each(frame: pd.DataFrame, length: int) -> Iterator[tuple[int, _Suffixes]]:
         yield block, _Suffixes(list(ids), list(sizes), data, length)
 
 
-def _rows(block: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> list[tuple]:
-    return [(block, b, to_planes(keys[part]), to_planes(docs[part])) for b, part in cut(keys, buckets)]
+def _rows(block: int, kind: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> list[tuple]:
+    return [(block, kind, b, to_planes(keys[part]), to_planes(docs[part])) for b, part in cut(keys, buckets)]
+
+
+def _first_rows(block: int, kind: int, hashes: np.ndarray, ids: np.ndarray, buckets: int) -> list[tuple]:
+    """Distinct hashes with the smallest document here; texts stand in order of id."""
+    keys, first = np.unique(hashes, return_index=True)
+    return _rows(block, kind, keys, ids[first], buckets)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["block", "bucket", "keys", "docs"])
+    return pd.DataFrame(rows, columns=["block", "kind", "bucket", "keys", "docs"])
+
+
+def _answered(frame: pd.DataFrame) -> pd.DataFrame:
+    return _shared_pieces(frame) if frame["kind"].iloc[0] == _PIECES else _smallest_holders(frame)
 
 
 def _shared_pieces(frame: pd.DataFrame) -> pd.DataFrame:
@@ -141,14 +193,14 @@ def _shared_pieces(frame: pd.DataFrame) -> pd.DataFrame:
         stop = start + len(keys) // 8
         found = distinct[place[start:stop][count[place[start:stop]] > 1]]
         if len(found):
-            rows.append((block, int(frame["bucket"].iloc[0]), to_planes(found), b""))
+            rows.append((block, _PIECES, int(frame["bucket"].iloc[0]), to_planes(found), b""))
         start = stop
     return _frame(rows)
 
 
 def _smallest_holders(frame: pd.DataFrame) -> pd.DataFrame:
-    """For one bucket, the suffixes of each block that a smaller document elsewhere holds."""
-    levels = SuffixLevels()
+    """For one bucket, each block's strings that a smaller document elsewhere holds."""
+    levels, kind = SuffixLevels(), int(frame["kind"].iloc[0])
     batches = [(b, from_planes([k], np.uint64), from_planes([d], np.int64)) for b, k, d in zip(frame["block"], frame["keys"], frame["docs"], strict=True)]
     for _, keys, docs in batches:
         levels.add(keys, docs)
@@ -157,28 +209,16 @@ def _smallest_holders(frame: pd.DataFrame) -> pd.DataFrame:
         holder = levels.smallest(keys, docs)
         less = holder < docs
         if less.any():
-            rows.append((block, int(frame["bucket"].iloc[0]), to_planes(keys[less]), to_planes(holder[less])))
+            rows.append((block, kind, int(frame["bucket"].iloc[0]), to_planes(keys[less]), to_planes(holder[less])))
     return _frame(rows)
 
 
-def _first_holders(texts: _Suffixes, told: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Candidate places, each one's distinct fingerprint, the fingerprints, and the smallest id here."""
-    own, inside = texts.asked_pieces(texts.pieces())
-    some, prints = texts.candidates(np.unique(np.concatenate([own[inside], from_planes(told["keys"], np.uint64)])))
-    keys, first, place = np.unique(prints, return_index=True, return_inverse=True)
-    return some, place, keys, texts.ids[texts.doc[some[first]]]
-
-
-def _cleaned(texts: _Suffixes, pieces: pd.DataFrame, holders: pd.DataFrame) -> Iterator[tuple]:
-    some, place, keys, smallest = _first_holders(texts, pieces)
-    told = from_planes(holders["keys"], np.uint64)
-    smallest = smallest.copy()
-    smallest[np.searchsorted(keys, told)] = from_planes(holders["docs"], np.int64)
-    hit = texts.starts[some[smallest[place] < texts.ids[texts.doc[some]]]]
-    change = np.zeros(len(texts.values) + 1, np.int64)
-    np.add.at(change, hit, 1)
-    np.add.at(change, hit + texts.length, -1)
-    gone = np.cumsum(change)[:-1] > 0
+def _cleaned(texts: _Suffixes, told: dict[int, pd.DataFrame]) -> Iterator[tuple]:
+    stretches = texts.gone_stretches(told[_STRETCHES])
+    at, prints, ids = texts.open_strings(told[_PIECES], stretches)
+    strings = at[texts.smallest(prints, ids, told[_STRINGS]) < ids]
+    size = len(texts.values)
+    gone = covered(strings, texts.length, size) | covered(stretches, _STRETCH, size)
     for doc_id, text, begin, size in zip(texts.ids.tolist(), texts.texts, texts.begins, texts.sizes, strict=True):
         flags = np.r_[False, gone[begin : begin + size], False]
         edges = np.flatnonzero(flags[1:] != flags[:-1])
@@ -202,22 +242,26 @@ def without_repeats(docs: DataFrame, workspace: Workspace, length: int = 50, blo
         for frame in frames:
             for number, texts in _each(frame, length):
                 keys, _ = texts.asked_pieces(texts.pieces())
-                yield _frame([(n, b, k, b"") for n, b, k, _ in _rows(number, keys, keys, buckets)])
-
-    pieces = workspace.save(blocks.mapInPandas(ask_pieces, _ASKED).groupBy("bucket").applyInPandas(_shared_pieces, _ASKED), "pieces")
+                at, hashes = texts.stretches()
+                rows = _rows(number, _PIECES, keys, keys[:0], buckets)
+                yield _frame(rows + _first_rows(number, _STRETCHES, hashes, texts.ids[texts.text_at(at)], buckets))
 
-    def ask_holders(own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+    def ask_strings(own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for number, texts in _each(own, length):
-            _, _, keys, smallest = _first_holders(texts, told)
-            rows += _rows(number, keys, smallest, buckets)
+            gone = texts.gone_stretches(told[told["kind"] == _STRETCHES])
+            _, prints, ids = texts.open_strings(told[told["kind"] == _PIECES], gone)
+            rows += _first_rows(number, _STRINGS, prints, ids, buckets)
         return _frame(rows)
 
-    asked = blocks.groupBy("block").cogroup(pieces.groupBy("block")).applyInPandas(ask_holders, _ASKED)
-    holders = workspace.save(asked.groupBy("bucket").applyInPandas(_smallest_holders, _ASKED), "holders")
-
     def clean(own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-        rows = [x for _, texts in _each(own, length) for x in _cleaned(texts, told[told["docs"].str.len() == 0], told[told["docs"].str.len() > 0])]
+        by_kind = {kind: told[told["kind"] == kind] for kind in (_PIECES, _STRETCHES, _STRINGS)}
+        rows = [x for _, texts in _each(own, length) for x in _cleaned(texts, by_kind)]
         return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "starts", "stops", "kept"]).astype({"doc_id": "Int64"})
 
-    return blocks.groupBy("block").cogroup(pieces.unionByName(holders).groupBy("block")).applyInPandas(clean, _KEPT)
+    first = workspace.save(blocks.mapInPandas(ask_pieces, _ASKED).groupBy("kind", "bucket").applyInPandas(_answered, _ASKED), "pieces")
+    second = workspace.save(
+        blocks.groupBy("block").cogroup(first.groupBy("block")).applyInPandas(ask_strings, _ASKED).groupBy("kind", "bucket").applyInPandas(_answered, _ASKED),
+        "strings",
+    )
+    return blocks.groupBy("block").cogroup(first.unionByName(second).groupBy("block")).applyInPandas(clean, _KEPT)

@@ -38,17 +38,22 @@ class Workspace:
         self._made: set[str] = set()
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as a table of this run and return it read back.
+        """Write ``df`` as a table of this run and return it read back."""
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        self._made.add(name)
+        schema = df.schema
+        del df
+        self._release()
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _release(self) -> None:
+        """Let Spark delete the shuffle files of finished passes, so they do not pile up on disk.
 
-        Spark deletes the shuffle files of earlier passes once the driver has collected what
-        referred to them, so that is done first and passes do not pile up on disk.
+        It does so once both Python and the JVM have collected what referred to them.
         """
         gc.collect()
         self.spark._jvm.System.gc()
-        path = f"{self.root}/{name}"
-        df.write.parquet(path)
-        self._made.add(name)
-        return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
         """Delete tables that this run wrote and nothing reads any more."""
