@@ -23,8 +23,8 @@ def count_pct_2dp(num: Column | str, den: Column | str) -> Column:
     is 0 or NULL.
     """
     num, den = _col(num).cast("bigint"), _col(den).cast("bigint")
-    hundredths = (num * 20000 + den).cast("decimal(38,0)") / (den * 2)
-    return F.when(den > 0, F.floor(hundredths).cast("double") / 100.0)
+    hundredths = F.call_function("div", num * 20000 + den, F.nullif(den * 2, F.lit(0)))
+    return F.when(den > 0, hundredths.cast("double") / 100.0)
 
 
 def round_2dp(c: Column | str) -> Column:

@@ -32,7 +32,7 @@ def id_list(c: Column | str) -> Column:
     gives NULL.
     """
     parts = F.transform(F.split(_col(c), ","), lambda p: F.trim(p))
-    whole = F.filter(parts, lambda p: p.rlike(r"^[0-9]+$"))
+    whole = F.filter(parts, lambda p: p.rlike(r"^[0-9]+\z"))
     ids = F.transform(whole, lambda p: p.try_cast("int"))
     return F.filter(ids, lambda i: i.isNotNull())
 
@@ -40,7 +40,7 @@ def id_list(c: Column | str) -> Column:
 def strip_distance_unit(c: Column | str) -> Column:
     """Number left after removing a trailing 'km' (any case) and spaces; NULL if not numeric."""
     stripped = F.trim(F.regexp_replace(_col(c), r"(?i)\s*km\s*$", ""))
-    return F.when(stripped.rlike(r"^[0-9]+(\.[0-9]+)?$"), stripped.try_cast("double"))
+    return F.when(stripped.rlike(r"^[0-9]+(\.[0-9]+)?\z"), stripped.try_cast("double"))
 
 
 def leading_minutes(c: Column | str) -> Column:

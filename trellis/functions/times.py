@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 #: A valid client time: date, one space or 'T', time, and an optional fraction of up to
 #: seven digits, with nothing before or after.
-VALID_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?$"
+VALID_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -125,18 +125,17 @@ def app_check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-if-absent load of ``dim_users``; returns the stored dimension."""
-    return star.load_dim_users(spark, _raw(spark, data_dir, "installs"), target_dir(spark, data_dir))
+    return star.load_dim_users(spark, _raw(spark, data_dir, "installs"), target_dir(spark, data_dir, "users"))
 
 
 def app_dim_ftue_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-if-absent load of ``dim_ftue_steps``; returns the stored dimension."""
-    return star.load_dim_ftue_steps(spark, _raw(spark, data_dir, "ftue"), target_dir(spark, data_dir))
+    return star.load_dim_ftue_steps(spark, _raw(spark, data_dir, "ftue"), target_dir(spark, data_dir, "steps"))
 
 
 def _load_fact(spark: SparkSession, data_dir: str, name: str, raw_name: str, builder) -> DataFrame:
-    target = target_dir(spark, data_dir)
-    users = star.load_dim_users(spark, _raw(spark, data_dir, "installs"), target)
-    return star.load_fact(spark, builder(_raw(spark, data_dir, raw_name), users), target, name)
+    users = star.dim_users(_raw(spark, data_dir, "installs"))
+    return star.load_fact(spark, builder(_raw(spark, data_dir, raw_name), users), target_dir(spark, data_dir, name), name)
 
 
 def app_fact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,24 +150,25 @@ def app_fact_toy_unlock(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_fact(spark, data_dir, "fact_toy_unlock", "toy_unlock", star.fact_toy_unlock)
 
 
-def app_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole staging-to-star job; returns the row count of each written table."""
-    loaded = star.star_load(
+def _load_star(spark: SparkSession, data_dir: str, target: str) -> star.Star:
+    return star.star_load(
         spark,
         _raw(spark, data_dir, "installs"),
         _raw(spark, data_dir, "launch_resume"),
         _raw(spark, data_dir, "ftue"),
         _raw(spark, data_dir, "toy_unlock"),
-        target_dir(spark, data_dir),
+        target,
     )
-    return star.row_counts(loaded)
+
+
+def app_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole staging-to-star job; returns the row count of each written table."""
+    return star.row_counts(_load_star(spark, data_dir, target_dir(spark, data_dir, "star")))
 
 
 def app_publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star, then publish the eleven metric views over the stored tables."""
-    app_star_load(spark, data_dir)
-    stored = star.read_star(spark, target_dir(spark, data_dir))
-    return views.publish_views(spark, stored)
+    """Load the star that the views read, then publish the eleven metric views over it."""
+    return views.publish_views(spark, _load_star(spark, data_dir, target_dir(spark, data_dir, "views")))
 
 
 # ---------------------------------------------------------------- metric views

@@ -15,7 +15,7 @@ from trellis.operators.clean import normalize_nulls
 from trellis.operators.keys import surrogate_key
 from trellis.sources.tables import write_table
 
-PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def clean_orders(customer_orders: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def delivery_clean_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_item_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every ordered pizza, write the extras and exclusions bridges, return both."""
     numbered = cleaning.numbered_orders(_orders(spark, data_dir))
-    extras, exclusions = cleaning.write_option_bridges(spark, cleaning.item_options(numbered), target_dir(spark, data_dir))
+    extras, exclusions = cleaning.write_option_bridges(spark, cleaning.item_options(numbered), target_dir(spark, data_dir, "options"))
     return extras.select("record_id", F.lit("extra").alias("option"), "topping_id").unionByName(
         exclusions.select("record_id", F.lit("exclusion").alias("option"), "topping_id")
     )
@@ -61,7 +61,7 @@ def delivery_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         read_table(spark, data_dir, "customer_orders"),
         read_table(spark, data_dir, "runner_orders"),
-        target_dir(spark, data_dir),
+        target_dir(spark, data_dir, "staging"),
     )
 
 
@@ -205,7 +205,7 @@ def delivery_add_product(spark: SparkSession, data_dir: str, pizza_name: str = "
     The first run seeds the menu from the raw recipes; later runs only append a row
     whose name is not yet on the stored menu, so reruns add nothing.
     """
-    path = f"{target_dir(spark, data_dir)}/menu"
+    path = f"{target_dir(spark, data_dir, "menu")}/menu"
     stored = read_if_exists(spark, path, MENU_SCHEMA)
     if stored is None:
         raw = _recipes(spark, data_dir)

@@ -37,7 +37,7 @@ def revenue(orders: DataFrame, runs: DataFrame, recipes: DataFrame) -> DataFrame
 def revenue_with_extras(orders: DataFrame, runs: DataFrame, recipes: DataFrame) -> DataFrame:
     """Delivered revenue at menu prices plus 1 per extra topping requested."""
     items = _delivered_menu_items(orders, runs, recipes)
-    extras = F.coalesce(F.size(id_list("extras")), F.lit(0))
+    extras = F.coalesce(F.array_size(id_list("extras")), F.lit(0))
     return items.agg(F.sum(pizza_price() + extras).cast("bigint").alias("total_earn"))
 
 

@@ -15,8 +15,8 @@ from trellis.functions.text import after_first, before_first
 from trellis.operators.clean import fill_from_group, recode_values, value_counts
 from trellis.operators.dedupe import asc, keep_first
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,7})?)?)?$"
-LONG_DATE = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,7})?)?)?\z"
+LONG_DATE = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z"
 #: Sold-as-vacant codes and their full spelling.
 VACANT_CODES = {"Y": "Yes", "N": "No"}
 DEDUPE_KEY = ("parcel_id", "property_address", "sale_price", "sale_date", "legal_reference")

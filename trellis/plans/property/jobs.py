@@ -69,7 +69,7 @@ def property_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole cleaning job; writes the cleaned table (replacing it) and returns it."""
-    path = f"{target_dir(spark, data_dir)}/housing_clean"
+    path = f"{target_dir(spark, data_dir, "housing")}/housing_clean"
     write_table(cleaning.clean(_housing(spark, data_dir)), path)
     return spark.read.parquet(path)
 

@@ -106,8 +106,11 @@ def target_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/trellis"
 
 
-def target_dir(spark: SparkSession, data_dir: str) -> str:
-    """Target folder for the tables loaded from the raw exports in ``data_dir``.
+def target_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Target folder for the tables that ``job`` loads from the raw exports in ``data_dir``.
+
+    Every stored table has one writing job: jobs that run at the same time, or one after
+    the other, never touch each other's tables.
 
     Each source folder gets its own target, so insert-if-absent loads from one source
     never mix with another while reruns on the same source find their earlier output.
@@ -115,7 +118,7 @@ def target_dir(spark: SparkSession, data_dir: str) -> str:
     source = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     base = os.path.basename(source.rstrip("/")) or "root"
-    return f"{target_root(spark)}/{base}-{digest}"
+    return f"{target_root(spark)}/{base}-{digest}/{job}"
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
