@@ -9,11 +9,11 @@ block, not one a text.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ def packed(docs: DataFrame, payload: Callable[[str | None], bytes], limit: int)
         size, number = 0, TaskContext.get().partitionId() << 33
 
         def block() -> pd.DataFrame:
-            data = zlib.compress(b"".join(parts), 1)
+            data = zstandard.compress(b"".join(parts), 3)
             return pd.DataFrame({"block": [number], "doc_ids": [ids], "sizes": [list(map(len, parts))], "data": [data]})
 
         for frame in frames:
@@ -58,14 +58,21 @@ def cut(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
 def to_planes(values: np.ndarray) -> bytes:
     """An array byte by byte: all first bytes, then all second ones, and so on.
 
-    The high bytes of sorted keys and of small counts then stand in runs, which Spark's
-    shuffle and Parquet compress to almost nothing.
+    The high bytes of sorted keys and of small counts then stand in runs, which compress to
+    almost nothing.
     """
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes() if len(values) else b""
+    if not len(values):
+        return b""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes(), 1)
 
 
 def from_planes(parts: Iterable[bytes], kind: type) -> np.ndarray:
     """The arrays that ``to_planes`` wrote, end to end."""
     width = np.dtype(kind).itemsize
-    arrays = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(width, -1).T).view(kind).ravel() for x in parts if len(x)]
+    arrays = [np.ascontiguousarray(np.frombuffer(zstandard.decompress(x), np.uint8).reshape(width, -1).T).view(kind).ravel() for x in parts if len(x)]
     return np.concatenate(arrays) if arrays else np.zeros(0, kind)
+
+
+def length_of(part: bytes, kind: type) -> int:
+    """Number of values in an array that ``to_planes`` wrote."""
+    return zstandard.frame_content_size(part) // np.dtype(kind).itemsize if part else 0

@@ -13,16 +13,16 @@ for unseen words.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 
-from trellis.llm.blocks import cut, from_planes, packed, to_planes
+from trellis.llm.blocks import cut, from_planes, length_of, packed, to_planes
 from trellis.llm.texts import fold_of, words
 from trellis.llm.workspace import Workspace
 
@@ -36,7 +36,7 @@ class _Grams:
     """Distinct n-grams of a block by length, numbered within it."""
 
     def __init__(self, doc_ids: list, data: bytes, order: int, folds: int, fold: int):
-        self.texts = [x.split() for x in zlib.decompress(data).split(b"\n")[:-1]]
+        self.texts = [x.split() for x in zstandard.decompress(data).split(b"\n")[:-1]]
         self.held_out = np.array([fold_of(i, folds) == fold for i in doc_ids])
         number: dict[bytes, int] = defaultdict(lambda: len(number))
         sizes = np.array([len(x) + 2 for x in self.texts])
@@ -84,7 +84,7 @@ def _answered(frame: pd.DataFrame) -> pd.DataFrame:
     distinct, place = np.unique(keys, return_inverse=True)
     total = np.bincount(place, weights=own).astype(np.int64)
     size, bucket = int(frame["size"].iloc[0]), int(frame["bucket"].iloc[0])
-    ends = np.cumsum([len(x) // 8 for x in frame["keys"]])
+    ends = np.cumsum([length_of(x, np.uint64) for x in frame["keys"]])
     rows, start = [], 0
     for block, end in zip(frame["block"], ends, strict=True):
         now = total[place[start:end]]
@@ -169,7 +169,7 @@ def _scored(blocks: pd.DataFrame, answers: pd.DataFrame, order: int, folds: int,
     return out.astype({"doc_id": "Int64"})
 
 
-def scores(docs: DataFrame, workspace: Workspace, order: int = 2, folds: int = 7, fold: int = 2, weight: float = 200.0, block: int = 5 << 19) -> DataFrame:
+def scores(docs: DataFrame, workspace: Workspace, order: int = 2, folds: int = 7, fold: int = 2, weight: float = 200.0, block: int = 3 << 20) -> DataFrame:
     """Score every text with a model of the texts outside ``fold``.
 
     Words are split at ASCII white space with A-Z lower-cased; each text ends with one end
@@ -185,6 +185,7 @@ def scores(docs: DataFrame, workspace: Workspace, order: int = 2, folds: int = 7
         return _asked(frames, order, buckets, folds, fold)
 
     answers = workspace.save(blocks.mapInPandas(asked, _COUNTS).groupBy("size", "bucket").applyInPandas(_answered, _COUNTS), "answers")
+    workspace.release()
     tokens = types = 0
     for row in answers.where("block = -1").select("counts").toLocalIterator():
         part = from_planes([row.counts], np.int64)

@@ -14,14 +14,14 @@ smaller document holds goes whole, and with it all suffixes within.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 
-from trellis.llm.blocks import cut, from_planes, packed, to_planes
+from trellis.llm.blocks import cut, from_planes, length_of, packed, to_planes
 from trellis.llm.workspace import Workspace
 
 _PIECE = 16
@@ -69,7 +69,7 @@ class _Suffixes:
     """A block's texts in order of id, and all strings of ``length`` bytes within them."""
 
     def __init__(self, doc_ids: list, sizes: list, data: bytes, length: int):
-        raw = zlib.decompress(data)
+        raw = zstandard.decompress(data)
         stops = np.cumsum(sizes)
         ids = np.array([_NO_ID if i is None else i for i in doc_ids], np.int64)
         order = np.argsort(ids, kind="stable")
@@ -190,7 +190,7 @@ def _shared_pieces(frame: pd.DataFrame) -> pd.DataFrame:
     distinct, place, count = np.unique(from_planes(frame["keys"], np.uint64), return_inverse=True, return_counts=True)
     rows, start = [], 0
     for block, keys in zip(frame["block"], frame["keys"], strict=True):
-        stop = start + len(keys) // 8
+        stop = start + length_of(keys, np.uint64)
         found = distinct[place[start:stop][count[place[start:stop]] > 1]]
         if len(found):
             rows.append((block, _PIECES, int(frame["bucket"].iloc[0]), to_planes(found), b""))
@@ -260,8 +260,10 @@ def without_repeats(docs: DataFrame, workspace: Workspace, length: int = 50, blo
         return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "starts", "stops", "kept"]).astype({"doc_id": "Int64"})
 
     first = workspace.save(blocks.mapInPandas(ask_pieces, _ASKED).groupBy("kind", "bucket").applyInPandas(_answered, _ASKED), "pieces")
+    workspace.release()
     second = workspace.save(
         blocks.groupBy("block").cogroup(first.groupBy("block")).applyInPandas(ask_strings, _ASKED).groupBy("kind", "bucket").applyInPandas(_answered, _ASKED),
         "strings",
     )
+    workspace.release()
     return blocks.groupBy("block").cogroup(first.unionByName(second).groupBy("block")).applyInPandas(clean, _KEPT)

@@ -18,6 +18,8 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trellis.llm.texts import chunks
+
 SPACE = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -219,7 +221,8 @@ def encoded(text: Column, v: Vocabulary) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(encode(texts.tolist(), v), dtype=object)
+        rows = texts.tolist()
+        return pd.Series([ids for a, b in chunks(rows, 12 << 20) for ids in encode(rows[a:b], v)], dtype=object)
 
     return ids(text)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,17 +45,22 @@ class Workspace:
         self._made.add(name)
         schema = df.schema
         del df
-        self._release()
+        self._collect()
         return self.spark.read.schema(schema).parquet(path)
 
-    def _release(self) -> None:
-        """Let Spark delete the shuffle files of finished passes, so they do not pile up on disk.
-
-        It does so once both Python and the JVM have collected what referred to them.
-        """
+    def _collect(self) -> None:
         gc.collect()
         self.spark._jvm.System.gc()
 
+    def release(self) -> None:
+        """Let Spark delete the shuffle files of finished passes before the next large one.
+
+        It does so soon after both Python and the JVM have collected what referred to them.
+        """
+        for _ in range(2):
+            self._collect()
+            time.sleep(1)
+
     def drop(self, *names: str) -> None:
         """Delete tables that this run wrote and nothing reads any more."""
         for name in names:
