@@ -1,9 +1,10 @@
 """Benchmark decontamination: find training passages that hold a test item.
 
 Test items form a BM25 index whose scores are shares of an item's score against itself, so
-one threshold fits all. Every passage of every document is a query: a vectorised bound over
-its distinct terms rules most out, block-max WAND retrieves every item above the threshold
-for the rest, and an item counts only if both its question and its answer stand there.
+one threshold fits all. Every passage of every document is a query: vectorised bounds over
+its distinct terms, first for all items and then for each section of them, rule most out;
+block-max WAND retrieves every item above the threshold for the rest, and an item counts only
+if both its question and its answer stand there.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 
 from trellis.llm.texts import chunks, words
 
+#: Sections of an index whose largest impacts bound a passage before it is searched.
+SECTIONS = 32
 MATCH = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
 
@@ -59,6 +63,7 @@ class ItemIndex:
     impacts: list[list[float]] = field(default_factory=list)
     maxima: list[dict[int, float]] = field(default_factory=list)
     bounds: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    sections: np.ndarray = field(default_factory=lambda: np.zeros((0, SECTIONS), np.float32))
 
     def fill(self, idf: dict[bytes, float], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
         """Add all postings; item numbers ascend within each term."""
@@ -76,6 +81,9 @@ class ItemIndex:
             for number, value in zip(numbers, impacts, strict=True):
                 blocks[number // self.block] = max(blocks[number // self.block], value)
         self.bounds = np.array([max(x, default=0.0) for x in self.impacts])
+        self.sections = np.zeros((len(self.terms), SECTIONS), np.float32)
+        for row, numbers, impacts in zip(self.sections, self.numbers, self.impacts, strict=True):
+            np.maximum.at(row, np.array(numbers, np.int64) * SECTIONS // len(self.items), np.array(impacts, np.float32))
         return self
 
     def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
@@ -134,12 +142,17 @@ def _passages(index: ItemIndex, spots: np.ndarray, terms: np.ndarray, threshold:
     """
     if not len(spots):
         return
-    keys = np.unique(np.concatenate([spots, spots - 1]) * len(index.terms) + np.concatenate([terms, terms]))
-    place, term = keys // len(index.terms), keys % len(index.terms)
-    edges = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    for k in np.flatnonzero(np.add.reduceat(index.bounds[term], edges) >= threshold - 1e-9):
-        stop = edges[k + 1] if k + 1 < len(edges) else len(term)
-        yield int(place[edges[k]]), term[edges[k] : stop].tolist()
+    keys = spots * len(index.terms) + terms
+    keys = np.sort(np.concatenate([keys, keys - len(index.terms)]))
+    keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
+    place, term = np.divmod(keys, len(index.terms))
+    edges = np.flatnonzero(np.r_[True, place[1:] != place[:-1], True])
+    likely = np.add.reduceat(index.bounds[term], edges[:-1]) >= threshold - 1e-9
+    for k in np.flatnonzero(likely):
+        distinct = term[edges[k] : edges[k + 1]]
+        # Single precision adds up to less than a thousandth of error.
+        if index.sections[distinct].sum(axis=0).max() >= threshold - 1e-3:
+            yield int(place[edges[k]]), distinct.tolist()
 
 
 def leaks(texts: list, indexes: list[ItemIndex], threshold: float, question: float, answer: float) -> list[list[tuple]]:
@@ -151,7 +164,7 @@ def leaks(texts: list, indexes: list[ItemIndex], threshold: float, question: flo
     for start, stop in chunks(texts):
         tokens = [words(x) for x in texts[start:stop]]
         sizes = [len(x) for x in tokens]
-        terms = np.fromiter((known.get(t, -1) for x in tokens for t in x), np.int64, sum(sizes))
+        terms = np.fromiter(map(known.get, chain.from_iterable(tokens), repeat(-1)), np.int64, sum(sizes))
         inside = np.flatnonzero(terms >= 0)
         terms = terms[inside]
         offsets = np.r_[0, np.cumsum(sizes)]
