@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from trellis.llm.workspace import shared_folder
 
 _BLANKS = " \t\n\x0b\x0c\r"
-_FOLD = dict(zip(range(65, 91), range(97, 123), strict=True))
 _PAIRS = "key binary, doc_id long, text_hash long, lines binary"
 
 
@@ -31,7 +30,7 @@ def line_key(line: str, min_length: int) -> bytes | None:
     line = line.strip(_BLANKS)
     if len(line) < min_length:
         return None
-    return hashlib.md5(line.translate(_FOLD).encode(), usedforsecurity=False).digest()
+    return hashlib.md5(line.encode().lower(), usedforsecurity=False).digest()
 
 
 def _keyed(frames: Iterator[pd.DataFrame], min_length: int) -> Iterator[pd.DataFrame]:
@@ -92,13 +91,18 @@ def _dropped(frames: Iterator[pd.DataFrame], shared: dict[bytes, tuple[int, int]
         yield pd.DataFrame(out, columns=["doc_id", "text_hash", "lines"])
 
 
-def _bitmap(rows: pd.Series) -> bytes:
-    dropped = np.concatenate([np.frombuffer(x, "<u4") for x in rows])
+def _bitmap(rows: np.ndarray) -> bytes:
+    """Compressed bitmap of kept lines from the places of dropped ones."""
+    dropped = np.frombuffer(b"".join(rows), "<u4")
     flags = np.ones(int(dropped.max()) // 8 * 8 + 8, bool)
     flags[dropped] = False
     return zlib.compress(np.packbits(flags).tobytes())
 
 
+def _bitmaps(lines: pd.Series) -> pd.Series:
+    return lines.map(_bitmap)
+
+
 def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_docs: int = 3) -> DataFrame:
     """Bitmaps of kept lines for the documents that lose lines.
 
@@ -118,8 +122,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_docs: int = 3) -> Da
     ordered = pairs.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint()
     shared = _merged_edges(ordered.mapInPandas(_edges, "part int, place int, key binary, documents long, largest long, smallest long"))
     drops = ordered.mapInPandas(lambda frames: _dropped(frames, shared, min_docs), "doc_id long, text_hash long, lines binary")
-    bitmap = F.pandas_udf(_bitmap, "binary")
-    found = drops.groupBy("doc_id", "text_hash").agg(bitmap("lines").alias("keep"))
+    bitmaps = F.pandas_udf(_bitmaps, "binary")
+    found = drops.groupBy("doc_id", "text_hash").agg(F.collect_set("lines").alias("lines")).select("doc_id", "text_hash", bitmaps("lines").alias("keep"))
     return found.withColumn("doc_id", F.when(F.col("doc_id") != smallest, F.col("doc_id")))
 
 
