@@ -55,23 +55,27 @@ class Vocabulary:
     def __post_init__(self) -> None:
         buckets = (self.keys >> _TOP).astype(np.int64)
         self.first = np.searchsorted(buckets, np.arange(1 << 20)).astype(np.int32)
+        self.filled = np.bincount(buckets, minlength=1 << 20) > 0
         self.depth = int(np.bincount(buckets).max())
         self.keys = np.r_[self.keys, np.zeros(self.depth, np.uint64)]
         self.ids = np.r_[self.ids, np.full(self.depth, -1)]
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Piece id of each hash, -1 where there is none.
+    def probe(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the hashes that belong to a piece, and the pieces' ids.
 
-        A hash's top bits say where its few possible neighbours start in the sorted keys.
+        A hash's top bits say where its few possible neighbours start in the sorted keys;
+        for most hashes there are none.
         """
         hashes = hashes * _SPREAD
-        at = self.first[hashes >> _TOP]
-        out = np.full(len(hashes), -1, np.int64)
+        buckets = (hashes >> _TOP).view(np.int64)
+        places = np.flatnonzero(self.filled[buckets])
+        wanted, at = hashes[places], self.first[buckets[places]]
+        ids = np.full(len(places), -1, np.int64)
         for _ in range(self.depth):
-            hit = np.flatnonzero(self.keys[at] == hashes)
-            out[hit] = self.ids[at[hit]]
+            ids = np.where(self.keys[at] == wanted, self.ids[at], ids)
             at = at + 1
-        return out
+        known = ids >= 0
+        return places[known], ids[known]
 
 
 def _merged(text: str, rank: dict[str, int]) -> list[tuple[str, str, str]]:
@@ -126,14 +130,16 @@ def _stand_apart(v: Vocabulary, powers: np.ndarray, left: np.ndarray, right: np.
     rows = np.arange(len(left))
     limit = np.full(len(left), _NEVER)
     while len(rows):
-        both = v.find(v.hashes[left] * powers[v.lengths[right]] + v.hashes[right])
-        crossed = (both >= 0) & (v.ranks[both] < limit)
+        joined, both = v.probe(v.hashes[left] * powers[v.lengths[right]] + v.hashes[right])
+        crossed = joined[v.ranks[both] < limit[joined]]
         apart[rows[crossed]] = False
-        on = ~crossed & ((v.ranks[left] >= 0) | (v.ranks[right] >= 0))
-        rows, left, right = rows[on], left[on], right[on]
-        undo_left = v.ranks[left] > v.ranks[right]
+        left_rank, right_rank = v.ranks[left], v.ranks[right]
+        on = (left_rank >= 0) | (right_rank >= 0)
+        on[crossed] = False
+        rows, left, right, left_rank, right_rank = rows[on], left[on], right[on], left_rank[on], right_rank[on]
+        undo_left = left_rank > right_rank
         # Of equal merges the leftmost comes first, so one at the border precedes one to its right.
-        limit = np.where(undo_left, v.ranks[left], v.ranks[right] + 1)
+        limit = np.where(undo_left, left_rank, right_rank + 1)
         left, right = np.where(undo_left, v.rights[left], left), np.where(undo_left, right, v.lefts[right])
     return apart
 
@@ -151,15 +157,16 @@ def _equal_length(v: Vocabulary, group: list[str]) -> tuple[np.ndarray, np.ndarr
         undecided = np.arange(count)
         for length in range(min(end, v.longest), 0, -1):
             start = end - length
-            piece = v.find(prefix[end][undecided] - prefix[start][undecided] * powers[length])
-            hit = np.flatnonzero(piece >= 0)
+            hit, piece = v.probe(prefix[end][undecided] - prefix[start][undecided] * powers[length])
             if not len(hit):
                 continue
             before = last[start][undecided[hit]] if start else np.full(len(hit), -1)
             free = before < 0
-            free[~free] = _stand_apart(v, powers, before[~free], piece[hit][~free])
-            last[end][undecided[hit[free]]] = piece[hit[free]]
-            undecided = np.delete(undecided, hit[free])
+            free[~free] = _stand_apart(v, powers, before[~free], piece[~free])
+            last[end][undecided[hit[free]]] = piece[free]
+            open_rows = np.ones(len(undecided), bool)
+            open_rows[hit[free]] = False
+            undecided = undecided[open_rows]
             if not len(undecided):
                 break
     found = np.full((count, size), _NONE, np.int64)
@@ -213,7 +220,7 @@ def encode(texts: list, v: Vocabulary, block: int = 1 << 14) -> list[np.ndarray]
 
 def decode(ids: np.ndarray | list[int], v: Vocabulary) -> str:
     """The text that a row of ids stands for."""
-    return b"".join([v.bytes_of[i] for i in ids]).decode(errors="replace").removeprefix(" ")
+    return b"".join(map(v.bytes_of.__getitem__, np.asarray(ids, np.int64).tolist())).decode(errors="replace").removeprefix(" ")
 
 
 def encoded(text: Column, v: Vocabulary) -> Column:
