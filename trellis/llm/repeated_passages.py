@@ -15,6 +15,7 @@ smaller document holds goes whole, and with it all suffixes within.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -81,28 +82,46 @@ class _Suffixes:
         self.starts = np.repeat(self.begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         self.doc = np.repeat(np.arange(len(ids)), counts)
         self.values = np.frombuffer(b"".join(self.texts), np.uint8).astype(np.uint64) + np.uint64(1)
+        self.runs = {1: self.values}
+
+    def _run(self, size: int) -> np.ndarray:
+        """Polynomial hash of every run of ``size`` bytes, a power of two, by doubling; short runs are kept."""
+        done = max(x for x in self.runs if x <= size)
+        run = self.runs[done]
+        while done < size:
+            longer = run[:-done] * np.uint64(pow(_BASE, done, 2**64))
+            longer += run[done:]
+            run, done = longer, done * 2
+            if done in (2, _PIECE):
+                self.runs[done] = run
+        return run
 
     def _hashes(self, length: int) -> np.ndarray:
-        """Hash of every run of ``length`` bytes, from runs of doubling length."""
-        out, done, run, size = None, 0, self.values, 1
-        while size <= length:
-            if length & size:
-                if out is None:
-                    out = run
-                else:
-                    n = len(run) - done
-                    out = out[:n] * np.uint64(pow(_BASE, size, 2**64)) + run[done : done + n]
-                done += size
-            if size * 2 <= length:
-                run = run[:-size] * np.uint64(pow(_BASE, size, 2**64)) + run[size:]
-            size *= 2
-        return (out ^ (out >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        """Hash of every run of ``length`` bytes, put together from runs of powers of two."""
+        out, done = None, 0
+        for size in (1 << i for i in reversed(range(length.bit_length())) if length >> i & 1):
+            run = self._run(size)
+            if out is None:
+                out = run
+            else:
+                n = max(0, len(run) - done)
+                out = out[:n] * np.uint64(pow(_BASE, size, 2**64))
+                out += run[done : done + n]
+            done += size
+        mixed = out >> np.uint64(31)
+        mixed ^= out
+        mixed *= np.uint64(0xBF58476D1CE4E5B9)
+        return mixed
+
+    @cached_property
+    def _piece_hashes(self) -> np.ndarray:
+        return self._hashes(_PIECE)
 
     def pieces(self) -> np.ndarray:
         """Smallest piece hash within each string."""
         if not len(self.starts):
             return np.zeros(0, np.uint64)
-        lowest, span, width = self._hashes(_PIECE), 1, self.length - _PIECE + 1
+        lowest, span, width = self._piece_hashes, 1, self.length - _PIECE + 1
         while span * 2 <= width:
             lowest = np.minimum(lowest[:-span], lowest[span:])
             span *= 2
@@ -122,7 +141,7 @@ class _Suffixes:
         if len(self.values) < _STRETCH or self.length > _STRETCH:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         hashes = self._hashes(_STRETCH)
-        at = np.flatnonzero(self._hashes(_PIECE)[: len(hashes)] & _STARTS == 0)
+        at = np.flatnonzero(self._piece_hashes[: len(hashes)] & _STARTS == 0)
         at = at[at + _STRETCH <= (self.begins + self.sizes)[self.text_at(at)]]
         return at, hashes[at]
 
