@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from trellis.functions.numbers import round_2dp
 from trellis.functions.times import minutes_crossed, monday_week_of_year, period_week, weekday_name
-from trellis.operators.joins import sized_broadcast
 from trellis.plans.delivery.cleaning import delivered
 
 SIGNUP_PERIOD_ORIGIN = "2021-01-01"
@@ -49,7 +48,7 @@ def items_by_type(orders: DataFrame, runs: DataFrame) -> DataFrame:
 
 def customer_mix(orders: DataFrame, recipes: DataFrame) -> DataFrame:
     """Pizzas ordered per customer and pizza name (pizzas off the menu drop out)."""
-    menu = sized_broadcast(recipes.select("pizza_id", "pizza_name"))
+    menu = recipes.select("pizza_id", "pizza_name")
     return orders.join(menu, "pizza_id", "inner").groupBy("customer_id", "pizza_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("amount_pizza")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trellis.functions.text import id_list
-from trellis.operators.joins import sized_broadcast
 from trellis.plans.delivery.cleaning import delivered
 
 #: Menu prices: the premium pizza and every other pizza.
@@ -23,7 +22,7 @@ def pizza_price(name: Column | str = "pizza_name") -> Column:
 
 
 def _delivered_menu_items(orders: DataFrame, runs: DataFrame, recipes: DataFrame) -> DataFrame:
-    menu = sized_broadcast(recipes.select("pizza_id", "pizza_name"))
+    menu = recipes.select("pizza_id", "pizza_name")
     return delivered(runs).join(orders, "order_id", "inner").join(menu, "pizza_id", "inner")
 
 
@@ -61,7 +60,7 @@ def profit(orders: DataFrame, runs: DataFrame, recipes: DataFrame) -> DataFrame:
     Pizza rows are priced and summed per order before meeting the runs, so the join
     carries one row per order.
     """
-    menu = sized_broadcast(recipes.select("pizza_id", "pizza_name"))
+    menu = recipes.select("pizza_id", "pizza_name")
     per_order = orders.join(menu, "pizza_id", "inner").groupBy("order_id").agg(
         F.sum(pizza_price()).alias("pizza_cost")
     )
