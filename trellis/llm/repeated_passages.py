@@ -6,8 +6,8 @@ enter a logarithmic index family: levels of sorted arrays, equal-sized ones merg
 meet, from which each block learns the smallest document that holds each of its suffixes.
 
 Two shortcuts keep nearly all suffixes out of the exchange and lose none. Equal strings have
-equal smallest 16-byte pieces, so a first pass exchanges only those pieces, about one for every
-18 bytes, and suffixes go on only if their piece occurs in several documents. The same pass
+equal smallest 24-byte pieces, so a first pass exchanges only those pieces, about one for every
+14 bytes, and suffixes go on only if their piece occurs in several documents. The same pass
 exchanges 128-byte stretches that start where a hash of the text says so; a stretch that a
 smaller document holds goes whole, and with it all suffixes within.
 """
@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from trellis.llm.blocks import cut, from_planes, length_of, packed, to_planes
 from trellis.llm.workspace import Workspace
 
-_PIECE = 16
+#: Longer pieces are more to exchange, but fewer of them are common phrases.
+_PIECE = 24
 _STRETCH = 128
 #: Stretches start at pieces whose hash has these bits clear: one in 16.
 _STARTS = np.uint64(15)
@@ -75,7 +76,7 @@ class _Suffixes:
         ids = np.array([_NO_ID if i is None else i for i in doc_ids], np.int64)
         order = np.argsort(ids, kind="stable")
         self.texts = [raw[stops[i] - sizes[i] : stops[i]] for i in order]
-        self.ids, self.length = ids[order], length
+        self.ids, self.length, self.piece = ids[order], length, min(_PIECE, length)
         self.sizes = np.array(sizes, np.int64)[order]
         self.begins = np.cumsum(self.sizes) - self.sizes
         counts = np.maximum(self.sizes - length + 1, 0)
@@ -92,7 +93,7 @@ class _Suffixes:
             longer = run[:-done] * np.uint64(pow(_BASE, done, 2**64))
             longer += run[done:]
             run, done = longer, done * 2
-            if done in (2, _PIECE):
+            if done in (2, 8, 16):
                 self.runs[done] = run
         return run
 
@@ -115,13 +116,13 @@ class _Suffixes:
 
     @cached_property
     def _piece_hashes(self) -> np.ndarray:
-        return self._hashes(_PIECE)
+        return self._hashes(self.piece)
 
     def pieces(self) -> np.ndarray:
         """Smallest piece hash within each string."""
         if not len(self.starts):
             return np.zeros(0, np.uint64)
-        lowest, span, width = self._piece_hashes, 1, self.length - _PIECE + 1
+        lowest, span, width = self._piece_hashes, 1, self.length - self.piece + 1
         while span * 2 <= width:
             lowest = np.minimum(lowest[:-span], lowest[span:])
             span *= 2
