@@ -146,6 +146,43 @@ def test_benchmark_items_are_found_whole(spark, docs):
     assert decontaminate.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def _found(items, text):
+    """Numbers of the items that one text holds."""
+    indexes = decontaminate.build([decontaminate.item_of(i, x) for i, x in enumerate(items)])
+    return [x[0] for x in decontaminate.leaks([text], indexes, 0.6, 0.6, 0.6)[0]]
+
+
+@pytest.mark.parametrize(
+    ("item", "text"),
+    [
+        # Made up for the test: items copied whole, with noise attached to their last word.
+        (
+            "The heatou ononat to to the anor shheed eronnten onnt thin ndonsh, of. Is the was that of.",
+            "THE HEATOU ONONAT TO TO THE ANOR SHHEED ERONNTEN ONNT THIN NDONSH, OF. IS THE WAS THAT OF.!! THOUBLEWH!! TO!! THE!! ON!! INWH.",
+        ),
+        (
+            "Le trepament la auxelle r\u00e9 le la, \u00e7 du tionon tioneauier, tre\u00e7pa \u00e8le. Oichan aiment anelle leeau r\u00e9\u00e8re.",
+            "the&&& ntly,### Le trepament la auxelle r\u00e9 le la, \u00e7 du tionon tioneauier, tre\u00e7pa \u00e8le. Oichan aiment anelle leeau r\u00e9\u00e8re.&&& haor***",
+        ),
+        (
+            "Die. Ber enachver als lichgete erachein \u00df\u00fc schau. Keitein schge tzkeit bech erauung.\nErpfsch in ieungber keitau chbeheit\u00e4.",
+            "le.\n\u00c8r\u00e9%%% Die. Ber enachver als lichgete erachein \u00df\u00fc schau. Keitein schge tzkeit bech erauung.\nErpfsch in ieungber keitau chbeheit\u00e4.%%% eauenre%%%",
+        ),
+    ],
+)
+def test_marks_at_word_edges_hide_no_benchmark_item(item, text):
+    assert _found([item], text) == [0]
+
+
+@pytest.mark.parametrize("size", [8, 11, 16, 19, 40])
+def test_one_changed_word_hides_no_benchmark_item(size):
+    item = [f"w{i}" for i in range(size)]
+    for i in range(size):
+        for instead in (["other"], [], [item[i], "other"]):
+            assert _found([" ".join(item)], " ".join(["before", *item[:i], *instead, *item[i + 1 :], "after"])) == [0]
+    assert _found([" ".join(item)], " ".join(item[::-1])) == []
+
+
 def test_wand_retrieves_every_item_above_the_threshold():
     items = [decontaminate.item_of(i, " ".join(_RNG.choice(_WORDS, 14))) for i in range(300)]
     index = decontaminate.build(items)[0]

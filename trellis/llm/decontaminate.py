@@ -4,11 +4,12 @@ Test items form a BM25 index whose scores are shares of an item's score against
 one threshold fits all. Every passage of every document is a query: vectorised bounds over
 its distinct terms, first for all items and then for each section of them, rule most out;
 block-max WAND retrieves every item above the threshold for the rest, and an item counts only
-if both its question and its answer stand there.
+if both its question and its answer stand there. Case and punctuation at word edges are ignored.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -24,9 +25,25 @@ from trellis.llm.texts import chunks, words
 
 #: Sections of an index whose largest impacts bound a passage before it is searched.
 SECTIONS = 32
+_SIGNS = "$+<=>^`|~"
+_MARKS = "".join(c for c in map(chr, range(1 << 16)) if unicodedata.category(c)[0] == "P")
+_ASCII_MARKS = "".join(filter(str.isascii, _MARKS)).encode()
+_EDGES, _ASCII_EDGES = _MARKS + _SIGNS, _ASCII_MARKS + _SIGNS.encode()
 MATCH = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
 
+def bare_words(text: str | None) -> list[bytes]:
+    """Lower-cased words of a text without the marks at their edges.
+
+    Signs that stand alone, such as a plus, are words; punctuation that does is none.
+    """
+    if not text:
+        return []
+    if text.isascii():
+        return [bare for x in words(text) if (bare := x.strip(_ASCII_EDGES) or x.strip(_ASCII_MARKS))]
+    return [bare.encode() for x in text.lower().split() if (bare := x.strip(_EDGES) or x.strip(_MARKS))]
+
+
 @dataclass
 class Item:
     """A test item: the words of its question and of its answer."""
@@ -42,13 +59,49 @@ class Item:
 
 def item_of(item_id: int, text: str | None) -> Item:
     """An item given as one text: its last quarter, one word at least, is the answer."""
-    tokens = words(text)
+    tokens = bare_words(text)
     cut = len(tokens) - max(1, len(tokens) // 4)
     return Item(item_id, tokens[:cut], tokens[cut:])
 
 
-def _grams(tokens: list[bytes], n: int) -> set[bytes]:
-    return {b" ".join(tokens[i : i + n]) for i in range(max(1, len(tokens) - n + 1))}
+def _in_order(part: list[bytes], passage: list[bytes]) -> int:
+    """Words of ``part`` less the fewest changed, missing or added ones at any place of ``passage``.
+
+    This is Myers' bit-parallel search: bit i of ``up`` and ``down`` tells whether the edit
+    distance rises or falls from the first i words of ``part`` to the first i + 1.
+    """
+    spots: dict[bytes, int] = defaultdict(int)
+    for i, word in enumerate(part):
+        spots[word] |= 1 << i
+    full, last = (1 << len(part)) - 1, 1 << (len(part) - 1)
+    up, down, distance = full, 0, len(part)
+    least = distance
+    for word in passage:
+        same = spots.get(word, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | (full & ~(across | up)), up & across
+        distance += bool(more & last) - bool(less & last)
+        least = min(least, distance)
+        same |= down
+        more, less = more << 1 & full, less << 1 & full
+        up, down = less | (full & ~(same | more)), more & same
+    return len(part) - least
+
+
+def overlap(part: list[bytes], passage: list[bytes], n: int) -> float:
+    """Share of the words of ``part`` that stand in ``passage``, in runs of ``n`` or all at one place."""
+    n = min(n, len(part))
+    runs = {tuple(passage[i : i + n]) for i in range(len(passage) - n + 1)}
+    covered: set[int] = set()
+    for i in range(len(part) - n + 1):
+        if tuple(part[i : i + n]) in runs:
+            covered.update(range(i, i + n))
+    return max(len(covered), _in_order(part, passage)) / len(part)
+
+
+def _enough(share: float, least: float, size: int) -> bool:
+    """Whether a part of ``size`` words stands there; one changed word never decides against it."""
+    return share >= min(least, (size - 1) / size) - 1e-9
 
 
 @dataclass
@@ -162,7 +215,7 @@ def leaks(texts: list, indexes: list[ItemIndex], threshold: float, question: flo
         return out
     known = indexes[0].terms
     for start, stop in chunks(texts):
-        tokens = [words(x) for x in texts[start:stop]]
+        tokens = [bare_words(x) for x in texts[start:stop]]
         sizes = [len(x) for x in tokens]
         terms = np.fromiter(map(known.get, chain.from_iterable(tokens), repeat(-1)), np.int64, sum(sizes))
         inside = np.flatnonzero(terms >= 0)
@@ -183,11 +236,8 @@ def leaks(texts: list, indexes: list[ItemIndex], threshold: float, question: flo
                 passage = tokens[d][begin : begin + 2 * half]
                 for number, score in candidates:
                     item = index.items[number]
-                    overlaps = []
-                    for part, n in ((item.question, 5), (item.answer, 3)):
-                        wanted, n = _grams(part, n), min(n, len(part))
-                        overlaps.append(len(wanted & _grams(passage, n)) / len(wanted))
-                    if overlaps[0] >= question and overlaps[1] >= answer:
+                    overlaps = overlap(item.question, passage, 5), overlap(item.answer, passage, 3)
+                    if _enough(overlaps[0], question, len(item.question)) and _enough(overlaps[1], answer, len(item.answer)):
                         row = (score, *overlaps)
                         best[d, item.item_id] = max(best.get((d, item.item_id), row), row)
         for (d, item_id), row in sorted(best.items()):
