@@ -183,6 +183,28 @@ def test_one_changed_word_hides_no_benchmark_item(size):
     assert _found([" ".join(item)], " ".join(item[::-1])) == []
 
 
+def test_short_benchmark_items_are_found_word_for_word():
+    items = ["Who wrote Emma?", "wrote", "Who wrote", "", "?!", "2 + 2 =", "wrote Emma in"]
+    assert _found(items, "So: who wrote 'Emma'?") == [0, 1, 2]
+    assert _found(items, "who never wrote, Emma") == [1]
+    assert _found(items, "Is 2 + 2 = 4? Is 2 - 2 = 0?") == [5]
+    indexes = decontaminate.build([decontaminate.item_of(7, "who wrote")])
+    assert decontaminate.leaks(["and who", "wrote", None, "who wrote"], indexes, 0.6, 0.6, 0.6) == [[], [], [], [(7, 1.0, 1.0, 1.0)]]
+
+
+@pytest.mark.parametrize(
+    ("item", "other"),
+    [
+        ("\u5bcc\u58eb\u5c71\u306e\u9ad8\u3055\u306f\uff1f", "\u5bcc\u58eb\u5c71\u306e\u5f62"),
+        ("\u4e2d\u56fd\u6700\u957f\u7684\u6cb3\u6d41\u662f\u54ea\u4e00\u6761\uff1f\u957f\u6c5f\u3002", "\u4e2d\u56fd\u7684\u5c71"),
+        ("\u0e40\u0e21\u0e37\u0e2d\u0e07\u0e2b\u0e25\u0e27\u0e07\u0e02\u0e2d\u0e07\u0e44\u0e17\u0e22", "\u0e40\u0e21\u0e37\u0e2d\u0e07\u0e44\u0e17\u0e22"),
+    ],
+)
+def test_benchmark_items_without_spaces_are_found_inside_sentences(item, other):
+    assert _found([item], other * 3 + item + other) == [0]
+    assert _found([item], other * 3) == []
+
+
 def test_wand_retrieves_every_item_above_the_threshold():
     items = [decontaminate.item_of(i, " ".join(_RNG.choice(_WORDS, 14))) for i in range(300)]
     index = decontaminate.build(items)[0]

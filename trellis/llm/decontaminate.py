@@ -4,11 +4,14 @@ Test items form a BM25 index whose scores are shares of an item's score against
 one threshold fits all. Every passage of every document is a query: vectorised bounds over
 its distinct terms, first for all items and then for each section of them, rule most out;
 block-max WAND retrieves every item above the threshold for the rest, and an item counts only
-if both its question and its answer stand there. Case and punctuation at word edges are ignored.
+if both its question and its answer stand there. Items of a few words count only where all of
+them stand in a row. Case and punctuation at word edges are ignored; where a script has no
+spaces, every character is a word.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from bisect import bisect_left
 from collections import Counter, defaultdict
@@ -29,19 +32,25 @@ _SIGNS = "$+<=>^`|~"
 _MARKS = "".join(c for c in map(chr, range(1 << 16)) if unicodedata.category(c)[0] == "P")
 _ASCII_MARKS = "".join(filter(str.isascii, _MARKS)).encode()
 _EDGES, _ASCII_EDGES = _MARKS + _SIGNS, _ASCII_MARKS + _SIGNS.encode()
+#: Characters of scripts without spaces: from Thai to Khmer and Tai letters, kana and Han.
+_SPACELESS = re.compile(
+    "([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+    "\ua9e0-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff])"
+)
 MATCH = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
 
 def bare_words(text: str | None) -> list[bytes]:
     """Lower-cased words of a text without the marks at their edges.
 
-    Signs that stand alone, such as a plus, are words; punctuation that does is none.
+    Signs that stand alone, such as a plus, are words; punctuation that does is none. Each
+    character of a script without spaces is a word.
     """
     if not text:
         return []
     if text.isascii():
         return [bare for x in words(text) if (bare := x.strip(_ASCII_EDGES) or x.strip(_ASCII_MARKS))]
-    return [bare.encode() for x in text.lower().split() if (bare := x.strip(_EDGES) or x.strip(_MARKS))]
+    return [bare.encode() for x in _SPACELESS.sub(r" \1 ", text.lower()).split() if (bare := x.strip(_EDGES) or x.strip(_MARKS))]
 
 
 @dataclass
@@ -173,19 +182,58 @@ class ItemIndex:
                         at[k] = bisect_left(lists[k][0], pivot, at[k])
 
 
-def build(items: list[Item], min_words: int = 8) -> list[ItemIndex]:
+class ShortItems:
+    """A tree of the word sequences of short items; it finds those that stand whole in a text."""
+
+    def __init__(self, items: list[Item], terms: dict[bytes, int]):
+        self.terms, self.width = terms, len(terms)
+        nodes: dict[int, int] = {}
+        self.ends: dict[int, list[int]] = defaultdict(list)
+        for item in items:
+            node = 0
+            for word in item.tokens:
+                node = nodes.setdefault(node * self.width + terms[word], len(nodes) + 1)
+            self.ends[node].append(item.item_id)
+        self.arcs = np.array(sorted(nodes), np.int64)
+        self.nodes = np.array([nodes[x] for x in self.arcs.tolist()], np.int64)
+        self.final = np.zeros(len(nodes) + 1, bool)
+        self.final[list(self.ends)] = True
+
+    def search(self, terms: np.ndarray, document: np.ndarray, position: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Documents and the items in them, given the terms found with their document and position."""
+        at, node, depth = np.arange(len(terms)), np.zeros(len(terms), np.int64), 0
+        while len(at):
+            keys = node * self.width + terms[at + depth]
+            place = np.minimum(np.searchsorted(self.arcs, keys), len(self.arcs) - 1)
+            known = self.arcs[place] == keys
+            at, node = at[known], self.nodes[place[known]]
+            last = self.final[node]
+            for pair in np.unique(document[at[last]] * len(self.final) + node[last]).tolist():
+                d, end = divmod(pair, len(self.final))
+                yield from ((d, item_id) for item_id in self.ends[end])
+            depth += 1
+            inside = at + depth < len(terms)
+            at, node = at[inside], node[inside]
+            follows = (document[at + depth] == document[at]) & (position[at + depth] == position[at] + depth)
+            at, node = at[follows], node[follows]
+
+
+def build(items: list[Item], min_words: int = 8) -> list[ItemIndex | ShortItems]:
     """One index per length class (up to 16, 32, 64 ... words); passages are twice as long.
 
-    Items under ``min_words`` words are left out: so short a text in a document shows no leak.
+    Items under ``min_words`` words are too short to tell a near copy from chance; the last
+    index finds them word for word. Items without words hold nothing to find.
     """
+    terms = {t: i for i, t in enumerate(dict.fromkeys(t for x in items for t in x.tokens))}
+    short = [x for x in items if 0 < len(x.tokens) < min_words]
     items = [x for x in items if len(x.tokens) >= min_words]
     seen = Counter(t for x in items for t in set(x.tokens))
-    terms = {t: i for i, t in enumerate(seen)}
     idf = {t: float(np.log(1 + (len(items) - n + 0.5) / (n + 0.5))) for t, n in seen.items()}
     classes: dict[int, list[Item]] = defaultdict(list)
     for item in items:
         classes[max(16, 1 << (len(item.tokens) - 1).bit_length())].append(item)
-    return [ItemIndex(group, terms, 2 * size).fill(idf) for size, group in sorted(classes.items())]
+    long = [ItemIndex(group, terms, 2 * size).fill(idf) for size, group in sorted(classes.items())]
+    return [*long, ShortItems(short, terms)] if short else long
 
 
 def _passages(index: ItemIndex, spots: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, list[int]]]:
@@ -208,7 +256,7 @@ def _passages(index: ItemIndex, spots: np.ndarray, terms: np.ndarray, threshold:
             yield int(place[edges[k]]), distinct.tolist()
 
 
-def leaks(texts: list, indexes: list[ItemIndex], threshold: float, question: float, answer: float) -> list[list[tuple]]:
+def leaks(texts: list, indexes: list[ItemIndex | ShortItems], threshold: float, question: float, answer: float) -> list[list[tuple]]:
     """For each text, the items found in it: id, best score, question and answer overlap."""
     out: list[list[tuple]] = [[] for _ in texts]
     if not indexes:
@@ -225,6 +273,9 @@ def leaks(texts: list, indexes: list[ItemIndex], threshold: float, question: flo
         position = inside - offsets[document]
         best: dict[tuple[int, int], tuple] = {}
         for index in indexes:
+            if isinstance(index, ShortItems):
+                best.update(dict.fromkeys(index.search(terms, document, position), (1.0, 1.0, 1.0)))
+                continue
             half = index.window // 2
             firsts = np.r_[0, np.cumsum([n // half + 2 for n in sizes])]
             for spot, distinct in _passages(index, firsts[document] + position // half + 1, terms, threshold):
