@@ -82,6 +82,13 @@ def test_simhash_groups_are_those_of_all_pairs(spark, docs):
     assert {r.doc_id for r in simhash.without_copies(docs, Workspace(spark, "test")).collect()} == set(group.values())
 
 
+def test_near_copies_replace_each_other_only_within_their_group(spark):
+    a, b, c, d, e = (_prose(80) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (5, c), (5, d), (5, d), (7, c), (None, c), (3, e), (5, e)]
+    got = simhash.without_copies(spark.createDataFrame(rows, "doc_id long, text string"), Workspace(spark, "test")).collect()
+    assert Counter(map(tuple, got)) == Counter([(None, a), (None, b), (5, c), (5, d), (3, e)])
+
+
 def test_every_pair_within_the_radius_shares_a_bucket():
     masks = simhash.covering_masks(3)
     for _ in range(2000):

@@ -114,6 +114,18 @@ def _signed(links: list[tuple[int, int]]) -> pd.DataFrame:
     return pd.DataFrame(np.array(links, np.uint64).reshape(-1, 2).view(np.int64), columns=["a", "b"])
 
 
+def _placed(prints: DataFrame, row: str, workspace: Workspace, radius: int) -> DataFrame:
+    """Every distinct ``fingerprint`` with the ``root`` of its group and its ``first``, the smallest ``row``."""
+    nodes = workspace.save(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "nodes")
+    masks = F.array(*[F.lit(int(x)) for x in covering_masks(radius).view(np.int64)])
+    tables = nodes.select(F.col("fingerprint").alias("print"), F.posexplode(masks).alias("slot", "mask"))
+    keyed = tables.select("slot", F.col("print").bitwiseAND(F.col("mask")).alias("bucket"), "print")
+    crowded = keyed.repartition("slot", "bucket").sortWithinPartitions("slot", "bucket", "print")
+    links = crowded.mapInPandas(lambda frames: _bucket_links(frames, radius), "a long, b long")
+    groups = components(links, workspace, "prints")
+    return nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_copies(docs: DataFrame, workspace: Workspace, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (signed long) and ``component_id`` of every row.
 
@@ -122,21 +134,23 @@ def near_copies(docs: DataFrame, workspace: Workspace, shingle: int = 3, radius:
     share fingerprint 0. A null id is never a component's smallest unless all its ids are null.
     """
     prints = workspace.save(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fingerprint")), "prints")
-    nodes = workspace.save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "nodes")
-    masks = F.array(*[F.lit(int(x)) for x in covering_masks(radius).view(np.int64)])
-    tables = nodes.select(F.col("fingerprint").alias("print"), F.posexplode(masks).alias("slot", "mask"))
-    keyed = tables.select("slot", F.col("print").bitwiseAND(F.col("mask")).alias("bucket"), "print")
-    crowded = keyed.repartition("slot", "bucket").sortWithinPartitions("slot", "bucket", "print")
-    links = crowded.mapInPandas(lambda frames: _bucket_links(frames, radius), "a long, b long")
-    groups = components(links, workspace, "prints")
-    placed = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    placed = _placed(prints, "doc_id", workspace, radius)
     least = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     named = workspace.save(placed.join(least, "root").select(F.col("fingerprint").alias("__print"), "component_id"), "named")
     return prints.join(named, prints["fingerprint"] == F.col("__print")).drop("__print")
 
 
 def without_copies(docs: DataFrame, workspace: Workspace, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` that stand for their group: those with its smallest id, once each."""
-    found = near_copies(docs, workspace, shingle, radius)
-    keepers = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(keepers, docs["doc_id"].eqNullSafe(F.col("__id")), "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each group of near copies: the one with its smallest id.
+
+    Rows are told apart by id and text, so rows without an id or with a repeated one replace
+    each other only within a group. A row without an id stands for a group that has no ids.
+    """
+    text = F.xxhash64("text")
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", text.alias("text"))
+    prints = workspace.save(docs.select(row.alias("row"), fingerprint_column(F.col("text"), shingle).alias("fingerprint")), "prints")
+    keepers = _placed(prints, "row", workspace, radius).groupBy("root").agg(F.min("first").alias("row"))
+    keepers = keepers.select(F.col("row.doc_id").alias("__id"), F.col("row.text").alias("__kept"))
+    marked = docs.withColumn("__text", text)
+    kept = marked.join(keepers, marked["doc_id"].eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__kept")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "__text"]).drop("__text")
