@@ -126,6 +126,23 @@ def test_language_model_scores_are_those_of_the_formula(spark, docs):
         assert math.isclose(row.score, want, rel_tol=1e-9)
 
 
+def test_trigram_scores_back_off_through_both_shorter_contexts(spark, docs):
+    texts = {i: ("<start>", *_words(t), "<end>") for i, t in _texts(docs).items()}
+    learned = [x for i, x in texts.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    seen = Counter(x[k : k + n] for x in learned for n in (1, 2, 3) for k in range(len(x) - n + 1))
+    tokens = sum(len(x) - 1 for x in learned)
+    parts = tokens + len({w for x in learned for w in x[1:]}) + 1
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (seen[gram] + 1) / parts
+        return (seen[gram] + 20 * chance(gram[1:])) / (seen[gram[:-1]] + 20)
+
+    for row in language_model.scores(docs, Workspace(spark, "test"), order=3, weight=20.0, block=5000).collect():
+        x = texts[row.doc_id]
+        assert math.isclose(row.score, sum(math.log10(chance(x[max(0, k - 2) : k + 1])) for k in range(1, len(x))), rel_tol=1e-9)
+
+
 def test_shards_hold_near_equal_bytes_without_gaps(spark, docs):
     many = docs.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(49)))).withColumn("doc_id", F.col("doc_id") * 50 + F.col("n"))
     rows = sharding.sharded(many, Workspace(spark, "test"), 4).toPandas()

@@ -91,8 +91,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bigram-model score of every document, learned from six sevenths of them."""
-    return language_model.scores(_table(spark, data_dir, "documents"), Workspace(spark, "language-model"))
+    """Trigram-model score of every document, learned from six sevenths of them."""
+    return language_model.scores(_table(spark, data_dir, "documents"), Workspace(spark, "language-model"), order=3)
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
