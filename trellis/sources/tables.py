@@ -94,6 +94,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder to stream from and, where ``path`` is a single file, the file's name.
+
+    A stream source reads folders only, so a file is read from its parent folder with
+    the name as filter.
+    """
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(location) and files.getFileStatus(location).isFile():
+        return location.getParent().toString(), location.getName()
+    return path, None
+
+
 def target_root(spark: SparkSession) -> str:
     """Root folder for the tables the jobs write.
 
