@@ -12,6 +12,7 @@ from trellis.llm import (
     embedding_dedup,
     language_model,
     line_dedup,
+    personal_data,
     quality,
     repeated_passages,
     sentencepiece_bpe,
@@ -105,3 +106,12 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-copy group of every embedding."""
     return embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"), Workspace(spark, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what strict rules find, and all spans."""
+    found = personal_data.personal_spans(_table(spark, data_dir, "documents"), Workspace(spark, "personal-data"))
+    strict = found.withColumn("strict", F.filter("spans", lambda span: span["base"]))
+    counts = [F.size(F.array_remove(F.col("strict.kind"), i)) for i in range(len(personal_data.KINDS))]
+    counts = [(F.size("strict") - others).cast("long").alias(f"n_{kind.name}") for kind, others in zip(personal_data.KINDS, counts, strict=True)]
+    return strict.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("strict")), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
