@@ -244,9 +244,22 @@ def test_wand_retrieves_every_item_above_the_threshold():
 def test_piece_ids_equal_the_library_and_decode_to_the_text(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary, library = sentencepiece_bpe.load(file), sentencepiece.SentencePieceProcessor(model_file=file)
-    ids = docs.select("text", sentencepiece_bpe.encoded(F.col("text"), vocabulary).alias("ids"))
-    for row in ids.withColumn("back", sentencepiece_bpe.decoded(F.col("ids"), vocabulary)).collect():
-        assert row.ids == library.encode(row.text or "") and row.back == (row.text or "")
+    texts = _texts(docs)
+    rows = sentencepiece_bpe.pieces(docs, vocabulary, 5000).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert row.ids == library.encode(texts[row.doc_id]) and row.n_ids == len(row.ids) and row.decoded == texts[row.doc_id]
+    column = docs.select("doc_id", sentencepiece_bpe.encoded(F.col("text"), vocabulary).alias("ids"))
+    assert {r.doc_id: r.ids for r in column.collect()} == {r.doc_id: r.ids for r in rows}
+
+
+def test_long_words_get_the_ids_of_the_library():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary, library = sentencepiece_bpe.load(file), sentencepiece.SentencePieceProcessor(model_file=file)
+    letters = lambda alphabet, size: "".join(_RNG.choice(list(alphabet), size))
+    texts = [letters("abcdefghijklmnopqrstuvwxyz", n) for n in (63, 64, 65, 127, 128, 129, 4000)] + [letters("ACGT", 9000), "a" * 5000, "=" * 300, "ab" * 700, "the" * 500]
+    texts += ["".join(map(chr, _RNG.integers(0x4E00, 0x5200, 3000))), "\U0001f389" * 200, "x " + "a" * 200 + " " + "a" * 200, "internationalization" * 30]
+    assert [x.tolist() for x in sentencepiece_bpe.encode(texts, vocabulary)] == [library.encode(x) for x in texts]
 
 
 def test_vectors_link_as_in_brute_force(spark):

@@ -262,7 +262,7 @@ def leaks(texts: list, indexes: list[ItemIndex | ShortItems], threshold: float,
     if not indexes:
         return out
     known = indexes[0].terms
-    for start, stop in chunks(texts):
+    for start, stop in chunks([len(x or "") for x in texts], 2 << 20):
         tokens = [bare_words(x) for x in texts[start:stop]]
         sizes = [len(x) for x in tokens]
         terms = np.fromiter(map(known.get, chain.from_iterable(tokens), repeat(-1)), np.int64, sum(sizes))

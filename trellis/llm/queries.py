@@ -61,8 +61,7 @@ def piece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None)
     The model defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """
     vocabulary = sentencepiece_bpe.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    ids = _table(spark, data_dir, "documents").select("doc_id", sentencepiece_bpe.encoded(F.col("text"), vocabulary).alias("ids"))
-    return ids.select("doc_id", "ids", F.size("ids").alias("n_ids"), sentencepiece_bpe.decoded(F.col("ids"), vocabulary).alias("decoded"))
+    return sentencepiece_bpe.pieces(_table(spark, data_dir, "documents"), vocabulary)
 
 
 def byte_even_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with a trained byte-fallback BPE model.
 
-Encoding is a Viterbi pass over characters. Words of equal length advance together; hashes of
-their substrings probe the sorted piece keys, and each position stores the piece that ends
+Encoding is a Viterbi pass over characters. Words advance together, each until it ends; hashes
+of their substrings probe the sorted piece keys, and each position stores the piece that ends
 there. Byte-pair merging leaves exactly one such piece per position: the one that merging
 would leave beside the piece before it. So the pass gives the same ids as merging pair by pair.
 """
@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trellis.llm.texts import chunks
 
@@ -26,6 +30,10 @@ _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _TOP = np.uint64(44)
 _NEVER = np.int64(1 << 40)
 _NONE = np.int64(-(1 << 40))
+#: Longer words are encoded in overlapping spans of this many characters.
+_SPAN = 64
+#: So many characters advance together.
+_TOGETHER = 1 << 18
 #: A word: the space marks before it and what follows up to the next; line ends stand alone.
 _WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
@@ -144,17 +152,28 @@ def _stand_apart(v: Vocabulary, powers: np.ndarray, left: np.ndarray, right: np.
     return apart
 
 
-def _equal_length(v: Vocabulary, group: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of words that all have the same number of characters, end to end, and how many each has."""
-    count, size = len(group), len(group[0])
-    codes = np.frombuffer("".join(group).encode("utf-32-le"), np.uint32).reshape(count, size)
+def _last_pieces(v: Vocabulary, words: list[str], known: np.ndarray | None = None) -> np.ndarray:
+    """For each place in each word, the piece that ends there (-1: none); words run from long to short.
+
+    All words advance together by one character, and each drops out at its end. Pieces at the
+    first places may be ``known``.
+    """
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    count, size = len(words), int(lengths[0])
+    codes = np.zeros((size, count), np.uint32)
+    places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    codes[places, np.repeat(np.arange(count), lengths)] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     powers = np.cumprod(np.r_[np.uint64(1), np.full(v.longest + 1, _BASE)])
     prefix = np.zeros((size + 1, count), np.uint64)
     for i in range(size):
-        prefix[i + 1] = prefix[i] * _BASE + codes[:, i] + np.uint64(1)
-    last = np.full((size + 1, count), -1, np.int64)
-    for end in range(1, size + 1):
-        undecided = np.arange(count)
+        prefix[i + 1] = prefix[i] * _BASE + codes[i] + np.uint64(1)
+    last = np.full((size + 1, count), -1, np.int32)
+    still = np.searchsorted(-lengths, -np.arange(size + 1), "right")
+    begin = 0 if known is None else len(known)
+    if begin:
+        last[1 : begin + 1] = known[:, None]
+    for end in range(begin + 1, size + 1):
+        undecided = np.arange(still[end])
         for length in range(min(end, v.longest), 0, -1):
             start = end - length
             hit, piece = v.probe(prefix[end][undecided] - prefix[start][undecided] * powers[length])
@@ -169,17 +188,68 @@ def _equal_length(v: Vocabulary, group: list[str]) -> tuple[np.ndarray, np.ndarr
             undecided = undecided[open_rows]
             if not len(undecided):
                 break
-    found = np.full((count, size), _NONE, np.int64)
-    rows, ends = np.arange(count), np.full(count, size)
-    for step in range(size - 1, -1, -1):
-        piece = last[ends, rows]
-        found[rows, step] = np.where(piece >= 0, piece, -codes[rows, ends - 1].astype(np.int64) - 1)
+    return last
+
+
+def _short_words(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of words from long to short, end to end, and how many each has."""
+    last = _last_pieces(v, words)
+    ends = np.fromiter(map(len, words), np.int64, len(words))
+    found, rows = np.full((len(words), len(last) - 1), _NONE, np.int64), np.arange(len(words))
+    for step in range(len(last) - 2, -1, -1):
+        piece = last[ends, rows].astype(np.int64)
+        found[rows, step] = np.where(piece >= 0, piece, -1)
         ends = ends - np.where(piece >= 0, v.lengths[piece], 1)
         rows, ends = rows[ends > 0], ends[ends > 0]
         if not len(rows):
             break
     kept = found != _NONE
-    return found[kept], kept.sum(axis=1)
+    sizes = kept.sum(axis=1)
+    return _with_codes(v, found[kept], words), sizes
+
+
+def _with_codes(v: Vocabulary, ids: np.ndarray, words: list[str]) -> np.ndarray:
+    """Put -1 - code point where a character belongs to no piece (-1)."""
+    unknown = np.flatnonzero(ids < 0)
+    if len(unknown):
+        at = np.cumsum(np.where(ids < 0, 1, v.lengths[ids]))[unknown] - 1
+        ids[unknown] = -1 - np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)[at].astype(np.int64)
+    return ids
+
+
+def _long_words(v: Vocabulary, words: list[str]) -> list[np.ndarray]:
+    """Ids of words longer than ``_SPAN``, from overlapping spans of them that advance together.
+
+    The piece at a place follows from those at the ``longest`` places before it. So once a
+    span agrees with the span before at that many places, it agrees for good; one that does
+    not is encoded again from where the span before ends.
+    """
+    cuts = [(w, cut, min(cut + _SPAN, len(word))) for w, word in enumerate(words) for cut in range(0, len(word), _SPAN)]
+    texts = [words[w][max(0, cut - _SPAN) : stop] for w, cut, stop in cuts]
+    found: list[np.ndarray] = [np.zeros(0)] * len(cuts)
+    order = sorted(range(len(cuts)), key=lambda i: -len(texts[i]))
+    for k in range(0, len(order), _TOGETHER // (2 * _SPAN)):
+        part = order[k : k + _TOGETHER // (2 * _SPAN)]
+        last = _last_pieces(v, [texts[i] for i in part])
+        for row, i in enumerate(part):
+            found[i] = last[1 : len(texts[i]) + 1, row].copy()
+    again: dict[tuple, np.ndarray] = {}
+    for i, (w, cut, stop) in enumerate(cuts):
+        if cut and (found[i][_SPAN - v.longest : _SPAN] != found[i - 1][-v.longest :]).any():
+            key = (found[i - 1][-v.longest :].tobytes(), words[w][cut - v.longest : stop])
+            if key not in again:
+                again[key] = _last_pieces(v, [key[1]], found[i - 1][-v.longest :])[1:, 0]
+            found[i] = again[key]
+    out, at, lengths = [], 0, v.lengths.tolist()
+    for word in words:
+        spans = range(at, at := at + -(-len(word) // _SPAN))
+        pieces = np.concatenate([found[i][cuts[i][1] - cuts[i][2] :] for i in spans]).tolist()
+        end, ids = len(word), []
+        while end:
+            ids.append(pieces[end - 1])
+            end -= lengths[ids[-1]] if ids[-1] >= 0 else 1
+        out.append(_with_codes(v, np.array(ids[::-1], np.int64), [word]))
+    return out
 
 
 def _with_bytes(v: Vocabulary, ids: np.ndarray) -> np.ndarray:
@@ -192,23 +262,24 @@ def _with_bytes(v: Vocabulary, ids: np.ndarray) -> np.ndarray:
     return np.fromiter((i for x in spelled for i in x), np.int32)
 
 
-def encode(texts: list, v: Vocabulary, block: int = 1 << 14) -> list[np.ndarray]:
+def encode(texts: list, v: Vocabulary) -> list[np.ndarray]:
     """Ids of every text; null and empty texts have none."""
     number: dict[str, int] = defaultdict(lambda: len(number))
     split = [np.fromiter(map(number.__getitem__, _WORD.findall(SPACE + x.replace(" ", SPACE)) if x else ()), np.int64) for x in texts]
     distinct = np.array(list(number), dtype=object)
     lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
     starts, sizes = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
-    pool, total = [], 0
-    for length in np.unique(lengths):
-        same = np.flatnonzero(lengths == length)
-        step = int(max(1, min(block, (1 << 22) // length)))
-        for i in range(0, len(same), step):
-            part = same[i : i + step]
-            ids, sizes[part] = _equal_length(v, distinct[part].tolist())
-            starts[part] = total + np.cumsum(sizes[part]) - sizes[part]
-            pool.append(ids)
-            total += len(ids)
+    order = np.argsort(-lengths, kind="stable")
+    long = order[: np.count_nonzero(lengths > _SPAN)]
+    pool = _long_words(v, distinct[long].tolist())
+    sizes[long] = [len(x) for x in pool]
+    at = len(long)
+    while at < len(order):
+        part = order[at : at + _TOGETHER // int(lengths[order[at]])]
+        ids, sizes[part] = _short_words(v, distinct[part].tolist())
+        pool.append(ids)
+        at += len(part)
+    starts[order] = np.cumsum(sizes[order]) - sizes[order]
     pieces = np.concatenate(pool) if pool else np.zeros(0, np.int64)
     out = []
     for text in split:
@@ -229,16 +300,28 @@ def encoded(text: Column, v: Vocabulary) -> Column:
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
         rows = texts.tolist()
-        return pd.Series([ids for a, b in chunks(rows, 12 << 20) for ids in encode(rows[a:b], v)], dtype=object)
+        runs = chunks([len(x or "") for x in rows], 4 << 20)
+        return pd.Series([ids for a, b in runs for ids in encode(rows[a:b], v)], dtype=object)
 
     return ids(text)
 
 
-def decoded(ids: Column, v: Vocabulary) -> Column:
-    """``decode`` as a text column; null ids give an empty text."""
-
-    @F.pandas_udf("string")
-    def text(rows: pd.Series) -> pd.Series:
-        return pd.Series([decode(x, v) if x is not None else "" for x in rows], dtype=object)
+def pieces(docs: DataFrame, v: Vocabulary, run: int = 4 << 20) -> DataFrame:
+    """``doc_id``, ``ids``, ``n_ids`` and the text ``decoded`` from the ids, of every row.
 
-    return text(ids)
+    A null text has no ids and decodes to an empty one. Texts are encoded and decoded in runs
+    of about ``run`` characters, so that only one run is held at a time.
+    """
+    out = StructType([docs.schema["doc_id"], *StructType.fromDDL("ids array<int>, n_ids int, decoded string")])
+    names = out.fieldNames()
+
+    def encoded_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1)
+            for a, b in chunks(pc.utf8_length(texts).fill_null(0).to_pylist(), run):
+                ids = encode(texts[a:b].to_pylist(), v)
+                sizes = np.fromiter(map(len, ids), np.int32, len(ids))
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], lists, pa.array(sizes), pa.array([decode(x, v) for x in ids], pa.string())], names)
+
+    return docs.select("doc_id", "text").mapInArrow(encoded_batches, out)

@@ -24,13 +24,13 @@ def fold_of(doc_id, folds: int) -> int:
     return zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % folds
 
 
-def chunks(texts: list, limit: int = 2 << 20) -> Iterator[tuple[int, int]]:
+def chunks(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
     """Bounds of runs of texts holding about ``limit`` characters each, so work stays small."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "") + 16
-        if size >= limit:
+    start = total = 0
+    for i, size in enumerate(sizes):
+        total += size + 16
+        if total >= limit:
             yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+            start, total = i + 1, 0
+    if start < len(sizes):
+        yield start, len(sizes)
