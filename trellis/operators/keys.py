@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trellis.session import ensure_checkpoint_dir
-from trellis.sources.tables import target_root
+from trellis.session import checkpointed
 
 
 def surrogate_key(
@@ -27,8 +26,6 @@ def surrogate_key(
     materialisation, then a tiny table of per-partition offsets (one row per partition)
     is broadcast to turn positions into global ids.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark, target_root(spark) + "/_checkpoints")
     order = list(order) if order is not None else list(df.columns)
     sorted_df = (
         df.withColumn("_salt", F.rand(20240611))
@@ -40,7 +37,7 @@ def surrogate_key(
     # Positions within a partition are monotonically_increasing_id minus the
     # partition's base (partition index in the upper 31 bits).
     sorted_df = sorted_df.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = checkpointed(sorted_df)
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -8,8 +8,12 @@ These are the entry points a scheduler calls; the logic lives in :mod:`staging`,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trellis.plans.app import staging, star, views
+from trellis.plans.app import engagement, refresh, staging, star, typed, views
+from trellis.plans.epidemic import jobs as epidemic_jobs
+from trellis.session import checkpointed
+from trellis.sources.published import publish, published
 from trellis.sources.tables import read_table, target_dir
 
 
@@ -171,6 +175,48 @@ def app_publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.publish_views(spark, _load_star(spark, data_dir, target_dir(spark, data_dir, "views")))
 
 
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: _raw(spark, data_dir, name) for name in ("installs", "launch_resume", "ftue", "toy_unlock")}
+
+
+def app_typed_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four cleaned staging tables with real timestamps; returns a report per time column."""
+    return typed.typed_staging(spark, _raw_tables(spark, data_dir), target_dir(spark, data_dir, "typed"))
+
+
+def app_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add each month's export to the stored star tables; returns the rows that each one added."""
+    return refresh.load_by_month(spark, _raw_tables(spark, data_dir), target_dir(spark, data_dir, "monthly"))
+
+
+def publish_metric_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the app metrics and the vaccination totals for later sessions; returns their row counts.
+
+    Any session reads them with :func:`trellis.sources.published.published`.
+    """
+    target = target_dir(spark, data_dir, "metrics")
+    metrics = views.metrics(_load_star(spark, data_dir, f"{target}/star"))
+    metrics["epi_vaccination_view"] = epidemic_jobs.epi_vaccination_view(spark, data_dir)
+    publish(spark, metrics, f"{target}/store")
+    out = None
+    for name, df in published(spark, f"{target}/store").items():
+        rows = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("metric_name"), "row_count")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+# ---------------------------------------------------------------- engagement
+
+
+def app_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return engagement.session_gaps(s.dim_users, s.fact_sessions)
+
+
+def app_ftue_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.tutorial_dropoff(checkpointed(_star(spark, data_dir).fact_ftue))
+
+
 # ---------------------------------------------------------------- metric views
 
 

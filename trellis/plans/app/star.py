@@ -18,8 +18,8 @@ from trellis.operators.dedupe import asc, asc_nulls_last, keep_first
 from trellis.operators.keys import first_free_id, insert_new_keys, surrogate_key
 from trellis.operators.quality import any_rule, failed_rule, not_null_violations, orphan_rows
 from trellis.plans.app import staging
-from trellis.session import ensure_checkpoint_dir
-from trellis.sources.tables import read_if_exists, target_root, write_table
+from trellis.session import checkpointed
+from trellis.sources.tables import read_if_exists, write_table
 
 DIM_USERS_SCHEMA = "usr_id string, platform string, install_date date"
 DIM_FTUE_STEPS_SCHEMA = "ftue_step_id int, ftue_steps string, action_order smallint"
@@ -82,18 +82,6 @@ def _stage(rows: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None
     return materialize(rows) if materialize is not None else rows
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """``rows`` written once to the session's checkpoint folder and read back from there.
-
-    The loaded and the rejected part of a fact both come from the same deduplicated rows;
-    checkpointing them computes the deduplication once, and the two writes then read the
-    checkpoint, which lives on the shared folder and so survives lost executors.
-    """
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark, target_root(spark) + "/_checkpoints")
-    return rows.checkpoint(eager=True)
-
-
 def _split(df: DataFrame, rules: dict, columns: list) -> tuple[DataFrame, DataFrame]:
     bad = any_rule(rules)
     loaded = df.where(~bad).select(*columns)
@@ -101,73 +89,71 @@ def _split(df: DataFrame, rules: dict, columns: list) -> tuple[DataFrame, DataFr
     return loaded, rejected
 
 
-def fact_sessions(
-    launches: DataFrame, users: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """(loaded, rejected) session facts from deduplicated valid launches."""
-    rows = _stage(_with_known_user(staging.dedupe_launches(launches), users), materialize)
-    rules = {
-        "missing_session_id": F.col("session_id").isNull(),
-        "missing_time_spent": F.col("time_spent").isNull(),
-        "unknown_user": F.col("_known").isNull(),
-    }
-    columns = [
-        "usr_id",
-        "session_id",
-        parse_client_time("client_time").alias("event_time"),
-        "time_spent",
-        "time_between_sessions",
-    ]
-    loaded, rejected = _split(rows, rules, columns)
+@dataclass(frozen=True)
+class Fact:
+    """How a fact is made: cleaning of the raw export, star columns, key and required values."""
+
+    raw: str
+    clean: Callable[[DataFrame], DataFrame]
+    columns: Callable[[], list]
+    key: tuple[str, ...]
+    required: tuple[str, ...]
+
+    def missing(self) -> dict[str, F.Column]:
+        """One rule per required raw column."""
+        return {f"missing_{c}": F.col(c).isNull() for c in self.required}
+
+
+FACTS = {
+    "fact_sessions": Fact(
+        "launch_resume",
+        staging.dedupe_launches,
+        lambda: ["usr_id", "session_id", parse_client_time("client_time").alias("event_time"), "time_spent", "time_between_sessions"],
+        ("usr_id", "session_id"),
+        ("session_id", "time_spent"),
+    ),
+    # The stage is stored lower-cased and right-trimmed.
+    "fact_ftue": Fact(
+        "ftue",
+        staging.dedupe_ftue,
+        lambda: ["usr_id", "ftue_steps", staging.stage_key().alias("ftue_stage"), "action_order", parse_client_time("client_time").alias("event_time"), "time_spent"],
+        ("usr_id", "ftue_steps", "action_order", "ftue_stage"),
+        ("ftue_steps", "time_spent"),
+    ),
+    "fact_toy_unlock": Fact(
+        "toy_unlock",
+        staging.dedupe_unlocks,
+        lambda: [
+            "usr_id", "session_id", parse_client_time("client_time").alias("event_time"), "toy_amount", "toy_name", "unlock_cause",
+            F.col("isnewtoy").alias("is_new_toy"), "toy_unlocked_method",
+        ],
+        ("usr_id", "session_id", "toy_name"),
+        ("session_id", "toy_amount", "toy_name", "isnewtoy"),
+    ),
+}
+
+
+def _fact(name: str, raw: DataFrame, users: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None) -> tuple[DataFrame, DataFrame]:
+    """(loaded, rejected) rows of a fact from its raw export."""
+    fact = FACTS[name]
+    rows = _stage(_with_known_user(fact.clean(raw), users), materialize)
+    loaded, rejected = _split(rows, fact.missing() | {"unknown_user": F.col("_known").isNull()}, fact.columns())
     return loaded, rejected.drop("_known")
 
 
-def fact_ftue(
-    ftue: DataFrame, users: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """(loaded, rejected) tutorial facts; the stage is stored lower-cased and right-trimmed."""
-    rows = _stage(_with_known_user(staging.dedupe_ftue(ftue), users), materialize)
-    rules = {
-        "missing_ftue_steps": F.col("ftue_steps").isNull(),
-        "missing_time_spent": F.col("time_spent").isNull(),
-        "unknown_user": F.col("_known").isNull(),
-    }
-    columns = [
-        "usr_id",
-        "ftue_steps",
-        staging.stage_key().alias("ftue_stage"),
-        "action_order",
-        parse_client_time("client_time").alias("event_time"),
-        "time_spent",
-    ]
-    loaded, rejected = _split(rows, rules, columns)
-    return loaded, rejected.drop("_known")
+def fact_sessions(launches: DataFrame, users: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(loaded, rejected) session facts from launches."""
+    return _fact("fact_sessions", launches, users, materialize)
 
 
-def fact_toy_unlock(
-    unlocks: DataFrame, users: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """(loaded, rejected) toy-unlock facts; ``isnewtoy`` becomes ``is_new_toy``."""
-    rows = _stage(_with_known_user(staging.dedupe_unlocks(unlocks), users), materialize)
-    rules = {
-        "missing_session_id": F.col("session_id").isNull(),
-        "missing_toy_amount": F.col("toy_amount").isNull(),
-        "missing_toy_name": F.col("toy_name").isNull(),
-        "missing_isnewtoy": F.col("isnewtoy").isNull(),
-        "unknown_user": F.col("_known").isNull(),
-    }
-    columns = [
-        "usr_id",
-        "session_id",
-        parse_client_time("client_time").alias("event_time"),
-        "toy_amount",
-        "toy_name",
-        "unlock_cause",
-        F.col("isnewtoy").alias("is_new_toy"),
-        "toy_unlocked_method",
-    ]
-    loaded, rejected = _split(rows, rules, columns)
-    return loaded, rejected.drop("_known")
+def fact_ftue(ftue: DataFrame, users: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(loaded, rejected) tutorial facts."""
+    return _fact("fact_ftue", ftue, users, materialize)
+
+
+def fact_toy_unlock(unlocks: DataFrame, users: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(loaded, rejected) toy-unlock facts."""
+    return _fact("fact_toy_unlock", unlocks, users, materialize)
 
 
 def build_star(installs: DataFrame, launches: DataFrame, ftue: DataFrame, unlocks: DataFrame) -> Star:

@@ -266,6 +266,25 @@ def user_features(star: Star, as_written: bool = False) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing
 
+
+def metrics(star: Star) -> dict[str, DataFrame]:
+    """The eleven corrected metrics over the star tables, by name."""
+    daily = daily_sessions(star.dim_users, star.fact_sessions)
+    length, toys = avg_session_length(daily), toy_unlock_summary(star.dim_users, star.fact_toy_unlock)
+    return {
+        "app_sessions_week1": sessions_week1(star.dim_users, star.fact_sessions),
+        "app_ftue_progress": ftue_progress(star.fact_ftue),
+        "app_retention_cohort": retention_cohort(star.dim_users, star.fact_sessions),
+        "app_funnel_conversion": funnel_conversion(star),
+        "app_daily_sessions": daily,
+        "app_avg_session_length": length,
+        "app_toy_unlock_summary": toys,
+        "app_retention_by_ftue": retention_by_ftue(star),
+        "app_platform_comparison": platform_comparison(star.dim_users, daily, length, toys),
+        "app_hourly_heatmap": hourly_heatmap(star.fact_sessions),
+        "app_user_features": user_features(star),
+    }
+
 VIEW_NAMES = (
     "sessions_week1",
     "ftue_progress",

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.plans.delivery import cleaning, metrics, pricing, recipes
+from trellis.operators.references import broken_rows, check_references
+from trellis.plans.delivery import cleaning, couriers, metrics, pricing, recipes
 from trellis.sources.tables import read_if_exists, read_table, target_dir, write_table
 
 MENU_SCHEMA = "pizza_id int, pizza_name string, toppings string"
@@ -233,3 +234,20 @@ def delivery_revenue_extras_fixed(spark: SparkSession, data_dir: str) -> DataFra
 
 def delivery_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.profit(_orders(spark, data_dir), _runs(spark, data_dir), _recipes(spark, data_dir))
+
+
+# ---------------------------------------------------------------- references and couriers
+
+
+def delivery_check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every reference between the delivery tables; rows with a broken one are written apart."""
+    names = sorted({name for ref in couriers.REFERENCES for name in (ref.child, ref.parent)})
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    target = target_dir(spark, data_dir, "broken-references")
+    for name, rows in broken_rows(tables, couriers.REFERENCES).items():
+        write_table(rows, f"{target}/{name}")
+    return check_references(tables, couriers.REFERENCES)
+
+
+def delivery_runner_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return couriers.runner_leaderboard(read_table(spark, data_dir, "runners"), _runs(spark, data_dir), read_table(spark, data_dir, "order_ratings"))

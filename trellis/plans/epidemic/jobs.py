@@ -63,3 +63,7 @@ def epi_vaccination_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def epi_vaccination_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from each country's first case to its first vaccinations and to 10% with a first dose."""
     return series.vaccination_milestones(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+
+
+def epi_weekly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.weekly_incidence(_deaths(spark, data_dir))

@@ -6,7 +6,7 @@ and are excluded everywhere. Ratios are NULL when a denominator is 0 or missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trellis.functions.numbers import safe_pct
@@ -155,3 +155,18 @@ def vaccination_milestones(deaths: DataFrame, vaccinations: DataFrame, share_pct
         "share_date",
         F.datediff("share_date", "first_vaccination_date").alias("days_to_share"),
     )
+
+
+def weekly_incidence(deaths: DataFrame) -> DataFrame:
+    """Cases of the last seven days per country and day, per 100,000 people, and their change in percent.
+
+    Weeks are calendar days, so days without a row add nothing but still pass. The week before
+    is the seven days before those. A change needs a positive earlier sum.
+    """
+    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
+    series = Window.partitionBy("location").orderBy("_day")
+    rows = country_rows(deaths).select("location", "date", "population", "new_cases", day.alias("_day"))
+    sums = rows.withColumns({"cases_7d": F.sum("new_cases").over(series.rangeBetween(-6, 0)), "_earlier": F.sum("new_cases").over(series.rangeBetween(-13, -7))})
+    incidence = F.when(F.col("population") != 0, F.col("cases_7d") / F.col("population") * 100000)
+    change = F.when(F.col("_earlier") > 0, (F.col("cases_7d") - F.col("_earlier")) / F.col("_earlier") * 100)
+    return sums.select("location", "date", "cases_7d", incidence.alias("incidence_7d"), change.alias("change_pct"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.plans.property import cleaning, market
+from trellis.session import checkpointed
 from trellis.sources.tables import read_table, target_dir, write_table
 
 
@@ -77,3 +78,8 @@ def property_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and prices per city and sale year, over the cleaned and de-duplicated sales."""
     return market.sales_by_city(cleaning.clean(_housing(spark, data_dir)))
+
+
+def property_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median price per acre by land use and tax district, over the de-duplicated sales."""
+    return market.median_price(checkpointed(cleaning.dedupe(_housing(spark, data_dir)).select("land_use", "tax_district", "sale_price", "acreage")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every trellis session wants: adaptive execution re-plans joins and shuffle
 #: partition counts from real sizes, splits skewed join partitions, and times are
@@ -46,16 +46,27 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is configured.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for checkpoints, set from ``spark.checkpoint.dir``.
 
-    Clusters configure ``spark.checkpoint.dir`` on shared storage. Local runs and tests
-    pass a scratch folder of their own as the fallback.
+    A local session without that setting gets a folder below its warehouse; on a cluster the
+    setting is required, because executors cannot read each other's disks.
     """
     current = checkpoint_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    if not current:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(current)
+    return current
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to the checkpoint folder and read back from there.
+
+    For rows that several results are made from. The folder is shared, so what was computed
+    survives lost executors.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint(eager=True)

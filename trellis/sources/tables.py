@@ -40,6 +40,11 @@ SCHEMAS: dict[str, str] = {
     "runners": "runner_id bigint, registration_date date",
     "pizza_recipes": "pizza_id int, pizza_name string, toppings string",
     "pizza_toppings": "topping_id int, topping_name string",
+    "order_ratings": "order_id bigint, promised_time timestamp_ntz, rating int",
+    # restaurant loyalty
+    "restaurant_sales": "customer_id bigint, order_date date, product_id int",
+    "restaurant_menu": "product_id int, product_name string, price int",
+    "restaurant_members": "customer_id bigint, join_date date",
     # epidemic series
     "covid_deaths": (
         "iso_code string, continent string, location string, date date, population double, "
