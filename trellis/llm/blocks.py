@@ -76,3 +76,13 @@ def from_planes(parts: Iterable[bytes], kind: type) -> np.ndarray:
 def length_of(part: bytes, kind: type) -> int:
     """Number of values in an array that ``to_planes`` wrote."""
     return zstandard.frame_content_size(part) // np.dtype(kind).itemsize if part else 0
+
+
+def to_bits(flags: np.ndarray) -> bytes:
+    """Flags as compressed bits."""
+    return zstandard.compress(np.packbits(flags).tobytes(), 1)
+
+
+def from_bits(data: bytes, size: int) -> np.ndarray:
+    """The flags that ``to_bits`` wrote."""
+    return np.unpackbits(np.frombuffer(zstandard.decompress(data), np.uint8), count=size).astype(bool)
