@@ -239,10 +239,11 @@ def scores(docs: DataFrame, workspace: Workspace, order: int = 2, folds: int = 7
         return ask
 
     for n in range(1, order):
-        shorter = told.where(F.col("size") < n).groupBy("block")
-        asked = blocks.groupBy("block").cogroup(shorter).applyInPandas(asks(n), _ASKED)
-        told = told.unionByName(workspace.save(asked.groupBy("size", "bucket").applyInPandas(_answered, _TOLD), f"answers-{n}"))
         workspace.release()
+        shorter = told.where(F.col("size") < n).groupBy("block")
+        longer = workspace.save(blocks.groupBy("block").cogroup(shorter).applyInPandas(asks(n), _ASKED).groupBy("size", "bucket").applyInPandas(_answered, _TOLD), f"answers-{n}")
+        told = told.unionByName(longer)
+    workspace.release()
 
     def scored(own: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         return _scored(own, known, order, buckets, folds, fold, tokens, types, weight)
