@@ -153,6 +153,28 @@ def test_shards_hold_near_equal_bytes_without_gaps(spark, docs):
         assert len(rows) == len(ROWS) * 50 and filled.max() < 1.02 * filled.min()
 
 
+def test_shards_even_out_around_a_text_larger_than_a_shard(spark):
+    rows = [(i, "x" * 84) for i in range(4000)] + [(5000, "y" * 300_000), (5001, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text", F.concat(F.col("doc_id").cast("string"), "text"))
+    found = sharding.sharded(docs, Workspace(spark, "test"), 8).toPandas()
+    want = {i: len(f"{i}{text}".encode()) + 16 if text else 16 for i, text in rows}
+    crc = {i: zlib.crc32(f"{i}{text}".encode() if text else b"") for i, text in rows}
+    assert dict(zip(found.doc_id, found["size"])) == want and dict(zip(found.doc_id, found.text_crc32)) == crc
+    filled = found.groupby("shard")["size"].sum().sort_values()
+    assert filled.iloc[-1] < 301_000 and filled.iloc[-2] < 1.02 * filled.iloc[0]
+
+
+def test_a_stored_slot_map_is_edited(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"), F.col("id"))
+    texts = docs.withColumn("text", F.concat("text", F.col("id").cast("string")))
+    before, after = Workspace(spark, "test"), Workspace(spark, "test")
+    first = sharding.sharded(texts, before, 10).select("doc_id", "shard", "map_version").toPandas().set_index("doc_id")
+    stored = spark.read.parquet(f"{before.root}/map-1")
+    second = sharding.sharded(texts.where("id < 19000"), after, 10, slot_map=stored).select("doc_id", "shard", "map_version").toPandas().set_index("doc_id")
+    moved = (first.shard.reindex(second.index) != second.shard).mean()
+    assert set(first.map_version) == {1} and set(second.map_version) == {2} and moved < 0.05
+
+
 def test_rebalancing_moves_few_slots():
     loads = _RNG.integers(90, 110, 4096).astype(float)
     owners = sharding.rebalance(np.arange(4096) % 40, loads, 40)

@@ -20,19 +20,27 @@ _PARTS = 8
 
 
 def rebalance(owners: np.ndarray, loads: np.ndarray, shards: int) -> np.ndarray:
-    """New owner of each slot: moves slots from the fullest to the emptiest shard while that evens them out."""
+    """New owner of each slot: moves slots from fuller to emptier shards while that evens them out.
+
+    A shard that can give nothing away, such as one filled by a single large text, is set
+    aside, and the others go on.
+    """
     owners = owners % shards
     filled = np.bincount(owners, weights=loads, minlength=shards)
-    while True:
-        full, empty = int(filled.argmax()), int(filled.argmin())
+    gives = np.ones(shards, bool)
+    while gives.any():
+        full, empty = int(np.where(gives, filled, -1).argmax()), int(filled.argmin())
         gap = filled[full] - filled[empty]
         own = np.flatnonzero((owners == full) & (loads > 0) & (loads < gap))
         if not len(own):
-            return owners
+            gives[full] = False
+            continue
         slot = own[np.abs(loads[own] - gap / 2).argmin()]
         owners[slot] = empty
         filled[full] -= loads[slot]
         filled[empty] += loads[slot]
+        gives[empty] = True
+    return owners
 
 
 def _listed(spark: SparkSession, values: list, name: str, kind: str) -> DataFrame:
@@ -47,13 +55,14 @@ def store_map(workspace: Workspace, owners: np.ndarray, version: int) -> DataFra
     return workspace.save(rows.select(F.lit(version).alias("version"), F.col("id").alias("virtual_slot"), "shard"), f"map-{version}")
 
 
-def sharded(docs: DataFrame, workspace: Workspace, shards: int = 40, overhead: int = 16) -> DataFrame:
+def sharded(docs: DataFrame, workspace: Workspace, shards: int = 40, overhead: int = 16, slot_map: DataFrame | None = None) -> DataFrame:
     """Every row's shard and its place in it.
 
     ``size`` is the text's UTF-8 length plus ``overhead`` (a null text has length 0). Returns
     ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``map_version``, ``shard`` and
     ``slot``, which counts each shard's rows from 0 without gaps. Repeated rows each get a
-    place; null ids sort first. Only per-slot totals and at most two texts per shard that
+    place; null ids sort first. With an earlier ``slot_map`` (``version``, ``virtual_slot``,
+    ``shard``) the new one is its next version, and only the slots that even out shards move. Only per-slot totals and at most two texts per shard that
     need spreading reach the driver.
     """
     spark, data = docs.sparkSession, F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -74,10 +83,14 @@ def sharded(docs: DataFrame, workspace: Workspace, shards: int = 40, overhead: i
     for cell, n, size in placed.groupBy("cell").agg(F.count("*"), F.sum("size")).collect():
         counts[cell] = n
         loads[cell // _PARTS] += size
-    first = np.arange(SLOTS) % shards
-    store_map(workspace, first, 0)
+    first, version = np.arange(SLOTS) % shards, 0
+    if slot_map is None:
+        store_map(workspace, first, version)
+    else:
+        for version, slot, shard in slot_map.select("version", "virtual_slot", "shard").collect():
+            first[slot] = shard
     owners = rebalance(first, loads, shards)
-    current = store_map(workspace, owners, 1)
+    current = store_map(workspace, owners, version + 1)
     by_cell = np.repeat(owners, _PARTS)
     order = np.argsort(by_cell, kind="stable")
     before = np.cumsum(counts[order]) - counts[order]
