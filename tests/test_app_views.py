@@ -49,3 +49,80 @@ def test_user_features_cover_users_without_launches(star):
     features = {r.usr_id: tuple(r)[1:] for r in views.user_features(star).collect()}
     assert features == {"a": (2, 100, 1, 1), "b": (0, 0, 0, 0), "c": (0, 0, 0, 0)}
     assert {r.ftue_completed_flag for r in views.user_features(star, as_written=True).collect()} == {0}
+
+
+@pytest.fixture(scope="module")
+def busy(spark):
+    """Three made-up users: ``a`` and ``b`` on ios, ``c`` without a platform and without sessions."""
+    def table(rows, schema, *times):
+        df = spark.createDataFrame(rows, schema)
+        return df.withColumns({c: df[c].cast(kind) for c, kind in times})
+
+    users = [("a", "ios", "2026-03-01"), ("b", "ios", "2026-03-01"), ("c", None, "2026-03-02")]
+    sessions = [
+        ("a", 1, "2026-03-01 09:10:00", 60), ("a", 2, "2026-03-01 09:50:00", 40), ("a", 3, "2026-03-08 23:59:59", 30),
+        ("b", 1, "2026-03-01 09:00:00", 20), ("b", 2, "2026-03-02 10:00:00", 0), ("b", 3, "2026-03-15 10:00:00", 5), ("b", 4, "2026-03-16 10:00:00", 9), ("b", 5, "2026-02-28 10:00:00", 9),
+    ]
+    steps = [("a", "scan", "start", "2026-03-01 09:00:00"), ("a", "scan", "start", "2026-03-01 08:00:00"), ("a", "scan", "finish", "2026-03-01 10:00:00"), ("b", "scan", "finish", "2026-03-01 11:00:00")]
+    toys = [("a", "Bear", 1, "2026-03-01 00:01:30"), ("a", "Robot", 2, "2026-03-05 00:00:00"), ("b", "Bear", 4, "2026-02-28 23:59:00")]
+    return Star(
+        dim_users=table(users, "usr_id string, platform string, install_date string", ("install_date", "date")),
+        dim_ftue_steps=table([(1, "scan", 1)], "ftue_step_id int, ftue_steps string, action_order int"),
+        fact_sessions=table(sessions, "usr_id string, session_id int, event_time string, time_spent int", ("event_time", "timestamp_ntz")),
+        fact_ftue=table(steps, "usr_id string, ftue_steps string, ftue_stage string, event_time string", ("event_time", "timestamp_ntz")),
+        fact_toy_unlock=table(toys, "usr_id string, toy_name string, toy_amount int, event_time string", ("event_time", "timestamp_ntz")),
+    )
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+DAYS = [("a", 0, 2, 100), ("a", 7, 1, 30), ("b", 0, 1, 20), ("b", 1, 1, 0), ("b", 14, 1, 5)]
+
+
+def test_days_count_from_the_install(busy):
+    daily = views.daily_sessions(busy.dim_users, busy.fact_sessions)
+    assert _rows(daily) == DAYS
+    assert _rows(views.sessions_week1(busy.dim_users, busy.fact_sessions)) == [r for r in DAYS if r[1] < 7]
+    assert _rows(views.avg_session_length(daily)) == [(user, day, time / n) for user, day, n, time in DAYS]
+
+
+def test_tutorial_steps_run_from_first_start_to_last_finish(busy):
+    got = {r.usr_id: (r.start_time and r.start_time.hour, r.finish_time.hour) for r in views.ftue_progress(busy.fact_ftue).collect()}
+    assert got == {"a": (8, 10), "b": (None, 11)}
+
+
+def test_toys_of_every_user(busy):
+    assert _rows(views.toy_unlock_summary(busy.dim_users, busy.fact_toy_unlock)) == [("a", 2, 90, 1.5), ("b", 1, -60, 4.0), ("c", 0, None, None)]
+
+
+def test_retention_divides_by_the_cohort_or_by_the_returners(busy):
+    fixed = {tuple(r)[1:] for r in views.retention_cohort(busy.dim_users, busy.fact_sessions).collect()}
+    written = {tuple(r)[1:] for r in views.retention_cohort(busy.dim_users, busy.fact_sessions, as_written=True).collect()}
+    assert fixed == {(1, 1, 2, 50.0), (7, 1, 2, 50.0), (14, 1, 2, 50.0)}
+    assert written == {(1, 1, 1, 100.0), (7, 1, 1, 100.0), (14, 1, 1, 100.0)}
+
+
+def test_platforms_average_toys_per_user_or_per_active_day(busy):
+    daily = views.daily_sessions(busy.dim_users, busy.fact_sessions)
+    parts = busy.dim_users, daily, views.avg_session_length(daily), views.toy_unlock_summary(busy.dim_users, busy.fact_toy_unlock)
+    length = (50 + 30 + 20 + 0 + 5) / 5
+    assert _rows(views.platform_comparison(*parts)) == [("ios", 2, 6, 155, length, 1.5), (None, 1, None, None, None, 0.0)]
+    # Two days of two toys and three days of one: 7 / 5, cut to a whole number.
+    assert _rows(views.platform_comparison(*parts, as_written=True)) == [("ios", 2, 6, 155, length, 1), (None, 1, None, None, None, 0)]
+
+
+def test_the_heat_map_counts_sessions_or_bare_numbers(busy):
+    sunday_nine = lambda df: {(r.weekday, r.hour_of_day): r.session_count for r in df.collect()}[1, 9]
+    assert sunday_nine(views.hourly_heatmap(busy.fact_sessions)) == 3
+    assert sunday_nine(views.hourly_heatmap(busy.fact_sessions, as_written=True)) == 2
+
+
+def test_views_are_published_with_their_row_counts(spark, busy):
+    counts = {r.view_name: r.row_count for r in views.publish_views(spark, busy).collect()}
+    assert counts == {
+        "sessions_week1": 3, "ftue_progress": 2, "retention_cohort": 3, "funnel_conversion": 5, "daily_sessions": 5, "avg_session_length": 5,
+        "toy_unlock_summary": 3, "retention_by_ftue": 3, "platform_comparison": 2, "hourly_heatmap": 5, "user_features": 3,
+    }
+    assert {name: df.count() for name, df in views.metrics(busy).items()} == {f"app_{name}": n for name, n in counts.items()}
