@@ -62,6 +62,12 @@ def seconds_crossed(start: Column | str, end: Column | str) -> Column:
     return epoch_seconds(end) - epoch_seconds(start)
 
 
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """Minutes from ``start`` to ``end`` as a double, fractions kept."""
+    seconds = F.extract(F.lit("SECOND"), _col(end)) - F.extract(F.lit("SECOND"), _col(start))
+    return (epoch_minutes(end) - epoch_minutes(start)) + seconds.cast("double") / 60
+
+
 def days_since(start_date: Column | str, ts: Column | str) -> Column:
     """Calendar days from ``start_date`` to the date of ``ts`` (negative before it)."""
     return F.datediff(F.to_date(_col(ts)), _col(start_date))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.plans.app import engagement, refresh, staging, star, typed, views
+from trellis.plans.app import engagement, forget, recommend, refresh, returning, staging, star, typed, views
 from trellis.plans.epidemic import jobs as epidemic_jobs
 from trellis.session import checkpointed
 from trellis.sources.published import publish, published
@@ -217,6 +217,22 @@ def app_ftue_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.tutorial_dropoff(checkpointed(_star(spark, data_dir).fact_ftue))
 
 
+def app_return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every user's chance of a session in the second week."""
+    return returning.return_prediction(_star(spark, data_dir))
+
+
+def app_toy_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.toy_recommendations(_star(spark, data_dir).fact_toy_unlock)
+
+
+def app_forget_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, then take players who have been away for long out of all its tables."""
+    target = target_dir(spark, data_dir, "active-players")
+    _load_star(spark, data_dir, target)
+    return forget.forget_inactive(spark, target)
+
+
 # ---------------------------------------------------------------- metric views
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.operators.references import broken_rows, check_references
-from trellis.plans.delivery import cleaning, couriers, metrics, pricing, recipes
+from trellis.plans.delivery import arrival, cleaning, couriers, metrics, pricing, recipes
 from trellis.sources.tables import read_if_exists, read_table, target_dir, write_table
 
 MENU_SCHEMA = "pizza_id int, pizza_name string, toppings string"
@@ -251,3 +251,15 @@ def delivery_check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_runner_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return couriers.runner_leaderboard(read_table(spark, data_dir, "runners"), _runs(spark, data_dir), read_table(spark, data_dir, "order_ratings"))
+
+
+# ---------------------------------------------------------------- planning
+
+
+def delivery_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict how long each order takes to arrive from what checkout knows."""
+    return arrival.arrival_prediction(_orders(spark, data_dir), _runs(spark, data_dir), read_table(spark, data_dir, "order_ratings"))
+
+
+def delivery_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival.peak_load(_runs(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trellis.plans.epidemic import series
+from trellis.plans.epidemic import forecast, series
 from trellis.sources.tables import read_table
 
 
@@ -67,3 +67,7 @@ def epi_vaccination_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epi_weekly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.weekly_incidence(_deaths(spark, data_dir))
+
+
+def epi_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.case_forecast(_deaths(spark, data_dir))

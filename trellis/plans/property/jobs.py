@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trellis.plans.property import cleaning, market
+from trellis.plans.property import cleaning, index, market
 from trellis.session import checkpointed
 from trellis.sources.tables import read_table, target_dir, write_table
 
@@ -83,3 +83,8 @@ def property_sales_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price per acre by land use and tax district, over the de-duplicated sales."""
     return market.median_price(checkpointed(cleaning.dedupe(_housing(spark, data_dir)).select("land_use", "tax_district", "sale_price", "acreage")))
+
+
+def property_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly price index of repeat sales, over the de-duplicated sales."""
+    return index.price_index(cleaning.dedupe(_housing(spark, data_dir)).select("parcel_id", "sale_date", "sale_price"))
