@@ -18,20 +18,16 @@ def normalize_nulls(df: DataFrame, columns: Sequence[str], spellings: tuple[str,
 def fill_from_group(df: DataFrame, key: str, column: str, output: str | None = None) -> DataFrame:
     """Fill a NULL ``column`` with the smallest non-null value among rows sharing ``key``.
 
-    A NULL key never matches. The donor value is one aggregate per key (partial
-    aggregation before the shuffle) joined back, so a hot key costs one row on the
-    donor side instead of a quadratic self-join.
+    A NULL key never matches. Only rows without a value are joined, with one value per key
+    that lacks any; all other rows pass without a shuffle.
     """
     output = output or column
-    donors = (
-        df.where(F.col(key).isNotNull() & F.col(column).isNotNull())
-        .groupBy(key)
-        .agg(F.min(column).alias("_donor"))
-    )
-    filled = df.join(donors, key, "left")
-    return filled.withColumn(output, F.coalesce(F.col(column), F.col("_donor"))).drop("_donor").select(
-        *df.columns, *([output] if output not in df.columns else [])
-    )
+    columns = [*df.columns, *([output] if output not in df.columns else [])]
+    missing = df.where(F.col(column).isNull())
+    wanted = missing.select(key).where(F.col(key).isNotNull()).distinct()
+    donors = df.where(F.col(column).isNotNull()).select(key, column).join(wanted, key, "left_semi").groupBy(key).agg(F.min(column).alias("_donor"))
+    filled = missing.join(donors, key, "left").withColumn(output, F.col("_donor")).select(*columns)
+    return df.where(F.col(column).isNotNull()).withColumn(output, F.col(column)).select(*columns).unionByName(filled)
 
 
 def recode_values(c: Column | str, mapping: Mapping[str, str]) -> Column:

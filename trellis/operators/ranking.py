@@ -1,7 +1,7 @@
 """Ranking operators: best rows per group, rows nearest an anchor, ranks with gaps.
 
-Ranks and maxima are computed on pre-aggregated data and joined back, never with a
-window over raw rows of one key, so a hot key is reduced on the map side first.
+Best rows are picked by a rank that Spark applies before the shuffle too, so a hot key is
+reduced where its rows are read. Full ranks are computed on counted values and joined back.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trellis.operators.joins import attach_one_row
+from trellis.session import checkpointed
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
@@ -23,11 +24,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], measure: str, largest: bool = True) -> DataFrame:
-    """Rows whose ``measure`` equals the best value of their group, keeping ties."""
-    agg = F.max(measure) if largest else F.min(measure)
-    best = df.groupBy(*keys).agg(agg.alias("_best")).select(*[F.col(k).alias(f"_g_{k}") for k in keys], "_best")
-    joined = df.join(best, _null_safe_on(df, best, keys, "_g_"), "inner")
-    return joined.where(F.col(measure) == F.col("_best")).select(*df.columns)
+    """Rows whose ``measure`` equals the best value of their group, keeping ties.
+
+    The input is read once. Each task first drops the rows that others of the same group in
+    it already beat, so only candidates are shuffled.
+    """
+    order = F.desc(measure) if largest else F.asc(measure)
+    ranked = df.where(F.col(measure).isNotNull()).withColumn("_rank", F.rank().over(Window.partitionBy(*keys).orderBy(order)))
+    return ranked.where("_rank = 1").select(*df.columns)
 
 
 def rows_at_extreme(df: DataFrame, keys: Sequence[str], order_col: str, earliest: bool = True) -> DataFrame:
@@ -65,8 +69,10 @@ def rank_with_gaps(df: DataFrame, keys: Sequence[str], order_col: str, name: str
     """Add ``rank()`` over (partition by ``keys`` order by ``order_col``), NULLs first.
 
     Rows are first counted per (key, value); the window runs over those counts, whose
-    size per key is the number of distinct values, and the rank is joined back.
+    size per key is the number of distinct values, and the rank is joined back. The rows are
+    stored in between, so that whatever made them runs once.
     """
+    df = checkpointed(df)
     counts = df.groupBy(*keys, order_col).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first())
     ranks = counts.select(

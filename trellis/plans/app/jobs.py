@@ -21,15 +21,21 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _star(spark: SparkSession, data_dir: str) -> star.Star:
+def _star(spark: SparkSession, data_dir: str, known_users: bool = True) -> star.Star:
     return star.build_star(
         _raw(spark, data_dir, "installs"),
         _raw(spark, data_dir, "launch_resume"),
         _raw(spark, data_dir, "ftue"),
         _raw(spark, data_dir, "toy_unlock"),
+        known_users,
     )
 
 
+def _events_and_users(spark: SparkSession, data_dir: str) -> star.Star:
+    """The star for metrics that join the users themselves."""
+    return _star(spark, data_dir, known_users=False)
+
+
 # ---------------------------------------------------------------- staging checks
 
 
@@ -209,7 +215,7 @@ def publish_metric_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _star(spark, data_dir)
+    s = _events_and_users(spark, data_dir)
     return engagement.session_gaps(s.dim_users, s.fact_sessions)
 
 
@@ -219,7 +225,7 @@ def app_ftue_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every user's chance of a session in the second week."""
-    return returning.return_prediction(_star(spark, data_dir))
+    return returning.return_prediction(_events_and_users(spark, data_dir))
 
 
 def app_toy_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,17 +243,17 @@ def app_forget_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_sessions_week1(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _star(spark, data_dir)
+    s = _events_and_users(spark, data_dir)
     return views.sessions_week1(s.dim_users, s.fact_sessions)
 
 
 def app_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _star(spark, data_dir)
+    s = _events_and_users(spark, data_dir)
     return views.daily_sessions(s.dim_users, s.fact_sessions)
 
 
 def app_avg_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _star(spark, data_dir)
+    s = _events_and_users(spark, data_dir)
     return views.avg_session_length(views.daily_sessions(s.dim_users, s.fact_sessions))
 
 
@@ -256,26 +262,26 @@ def app_ftue_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_retention_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _star(spark, data_dir)
+    s = _events_and_users(spark, data_dir)
     return views.retention_cohort(s.dim_users, s.fact_sessions, as_written=True)
 
 
 def app_retention_cohort_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _star(spark, data_dir)
+    s = _events_and_users(spark, data_dir)
     return views.retention_cohort(s.dim_users, s.fact_sessions)
 
 
 def app_funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.funnel_conversion(_star(spark, data_dir))
+    return views.funnel_conversion(_events_and_users(spark, data_dir))
 
 
 def app_toy_unlock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _star(spark, data_dir)
+    s = _events_and_users(spark, data_dir)
     return views.toy_unlock_summary(s.dim_users, s.fact_toy_unlock)
 
 
 def _platform(spark: SparkSession, data_dir: str, as_written: bool) -> DataFrame:
-    s = _star(spark, data_dir)
+    s = _events_and_users(spark, data_dir)
     daily = views.daily_sessions(s.dim_users, s.fact_sessions)
     return views.platform_comparison(
         s.dim_users,
@@ -303,16 +309,16 @@ def app_hourly_heatmap_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_retention_by_ftue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.retention_by_ftue(_star(spark, data_dir), as_written=True)
+    return views.retention_by_ftue(_events_and_users(spark, data_dir), as_written=True)
 
 
 def app_retention_by_ftue_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.retention_by_ftue(_star(spark, data_dir))
+    return views.retention_by_ftue(_events_and_users(spark, data_dir))
 
 
 def app_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.user_features(_star(spark, data_dir), as_written=True)
+    return views.user_features(_events_and_users(spark, data_dir), as_written=True)
 
 
 def app_user_features_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.user_features(_star(spark, data_dir))
+    return views.user_features(_events_and_users(spark, data_dir))

@@ -141,6 +141,12 @@ def _fact(name: str, raw: DataFrame, users: DataFrame, materialize: Callable[[Da
     return loaded, rejected.drop("_known")
 
 
+def _complete_events(name: str, raw: DataFrame) -> DataFrame:
+    """Rows of a fact that have all required values, whoever their user is."""
+    fact = FACTS[name]
+    return fact.clean(raw).where(~any_rule(fact.missing())).select(*fact.columns())
+
+
 def fact_sessions(launches: DataFrame, users: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """(loaded, rejected) session facts from launches."""
     return _fact("fact_sessions", launches, users, materialize)
@@ -156,21 +162,24 @@ def fact_toy_unlock(unlocks: DataFrame, users: DataFrame, materialize: Callable[
     return _fact("fact_toy_unlock", unlocks, users, materialize)
 
 
-def build_star(installs: DataFrame, launches: DataFrame, ftue: DataFrame, unlocks: DataFrame) -> Star:
+def build_star(installs: DataFrame, launches: DataFrame, ftue: DataFrame, unlocks: DataFrame, known_users: bool = True) -> Star:
     """The star tables as a first load into empty targets would produce them, kept lazy.
 
+    With ``known_users=False`` the facts still hold events of users that ``dim_users`` lacks. That
+    suits metrics which join the users themselves, after adding up a user's events: the events
+    are then never joined one by one.
+
     The metric views only use the tutorial-step pairs, not their generated ids, so the
     step dimension here carries a NULL ``ftue_step_id`` instead of running the id job.
     """
     users = dim_users(installs)
+    raw_facts = {"fact_sessions": launches, "fact_ftue": ftue, "fact_toy_unlock": unlocks}
     return Star(
         dim_users=users,
         dim_ftue_steps=step_pairs(ftue).select(
             F.lit(None).cast("int").alias("ftue_step_id"), "ftue_steps", "action_order"
         ),
-        fact_sessions=fact_sessions(launches, users)[0],
-        fact_ftue=fact_ftue(ftue, users)[0],
-        fact_toy_unlock=fact_toy_unlock(unlocks, users)[0],
+        **{name: _fact(name, raw, users, None)[0] if known_users else _complete_events(name, raw) for name, raw in raw_facts.items()},
     )
 
 

@@ -93,6 +93,7 @@ def funnel_conversion(star: Star) -> DataFrame:
             ("Toy Unlock", star.fact_toy_unlock),
         ],
         user="usr_id",
+        among=star.dim_users,
     )
 
 
