@@ -68,6 +68,17 @@ def test_candidates_that_look_like_confirmed_ones_are_added(spark, corpus):
     assert all([tuple(x) for x in found[i]] == [(3, 5, 22, True)] for i in range(300))
 
 
+def test_rare_confirmed_spans_among_many_candidates_are_learned_from(spark):
+    """Twenty phone numbers among 400,000 other numbers (all made up) set a threshold for phones."""
+    number = F.when(F.col("row") % 20_000 == 7, "+1 (463) 555-9403").otherwise("100000000000")
+    confirmed = (F.col("row") % 20_000 == 7).cast("int").alias("label")
+    rows = spark.range(400_000).withColumnRenamed("id", "row").select(
+        "row", F.lit(3).alias("kind"), F.lit(False).alias("strict"), F.lit(0).alias("start"), number.alias("match"), F.lit("Call ").alias("last"), F.lit(" now").alias("after"), confirmed
+    )
+    model = personal_data.learn(rows, Workspace(spark, "test"))
+    assert set(model.thresholds) == {3}
+
+
 def test_redaction_replaces_spans_and_joins_overlapping_ones(spark):
     docs = spark.createDataFrame([(1, "é ip 1.2.3.4, +1.2.3.4.5678 and me@home.org"), (2, None), (3, "none")], "doc_id long, text string")
     found = personal_data.personal_spans(docs, Workspace(spark, "test"))

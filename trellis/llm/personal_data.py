@@ -178,30 +178,28 @@ class SpanModel:
         return scored.select(*candidates.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def learn(spans: DataFrame, workspace: Workspace, sample: int = 20_000, confirmed: float = 0.9, trees: int = 8) -> SpanModel:
-    """Learn from wide candidates which ones look like confirmed spans.
-
-    At most about ``sample`` candidates are learned from. A fifth of them, chosen by document,
-    are held out to set each kind's threshold: the lowest score from which on at least the
-    share ``confirmed`` of candidates is confirmed. Without both confirmed and other
-    candidates nothing is added.
+def learn(spans: DataFrame, workspace: Workspace, confirmed: float = 0.9, trees: int = 8) -> SpanModel:
+    """Learn from all wide candidates which ones look like confirmed spans.
+
+    Candidates with the same features are counted together, and the trees weigh them by that
+    count, so what is learned from grows with the variety of candidates, not with their number.
+    A fifth of the documents is held out: all its candidates set each kind's threshold, the
+    lowest score from which on at least the share ``confirmed`` of them is confirmed. Without
+    both confirmed and other candidates nothing is added.
     """
-    wide = spans.where("not strict")
-    total = wide.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not 0 < total[1] < total[0]:
-        return SpanModel(None, {})
-    chosen = F.pmod(F.xxhash64("row", "kind", "start"), F.lit(1 << 20)) < min(1.0, sample / total[0]) * (1 << 20)
     features = _features()
-    rows = workspace.save(wide.where(chosen).select("row", *[c for c in spans.columns if c != "row"]).withColumns({f"__{name}": value for name, value in features.items()}), "labelled")
-    rows = VectorAssembler(inputCols=[f"__{name}" for name in features], outputCol="features").transform(rows)
     held = F.pmod(F.xxhash64(F.lit("held"), "row"), F.lit(5)) == 0
-    seen = rows.where(~held)
+    wide = spans.where("not strict").select("kind", "label", held.alias("held"), *[value.alias(f"__{name}") for name, value in features.items()])
+    rows = workspace.save(wide.groupBy(*wide.columns).agg(F.count("*").alias("alike")), "labelled")
+    seen = rows.where("not held")
     if seen.select("label").distinct().count() < 2:
         return SpanModel(None, {})
-    fitted = GBTClassifier(labelCol="label", maxIter=trees, maxDepth=3, seed=7).fit(seen)
-    scored = fitted.transform(rows.where(held)).select("kind", "label", F.floor(vector_to_array("probability")[1] * 50).alias("step"))
+    assembler = VectorAssembler(inputCols=[f"__{name}" for name in features], outputCol="features")
+    # With this many bins, lengths and counts are split at every value that occurs.
+    fitted = GBTClassifier(labelCol="label", weightCol="alike", maxBins=1024, maxIter=trees, maxDepth=3, seed=7).fit(assembler.transform(seen))
+    scored = fitted.transform(assembler.transform(rows.where("held"))).select("kind", "label", "alike", F.floor(vector_to_array("probability")[1] * 50).alias("step"))
     thresholds, counts = {}, {}
-    for kind, step, n, right in sorted(scored.groupBy("kind", "step").agg(F.count("*"), F.sum("label")).collect(), key=lambda r: -r[1]):
+    for kind, step, n, right in sorted(scored.groupBy("kind", "step").agg(F.sum("alike"), F.sum(F.col("label") * F.col("alike"))).collect(), key=lambda r: -r[1]):
         all_, good = counts.get(kind, (0, 0))
         counts[kind] = all_ + n, good + right
         if good + right >= confirmed * (all_ + n):
