@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 from collections import defaultdict
 
@@ -42,6 +43,13 @@ def test_recommended_toys_equal_those_of_a_full_search(spark):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_candidate_toys_are_never_shuffled(spark):
+    """A player's candidates outnumber the player's toys many times over, so they stay beside the player."""
+    found = toy_recommendations(spark.createDataFrame([("a", "owl"), ("a", "car"), ("b", "owl"), ("b", "zug")], "usr_id string, toy_name string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(usr_id" in plan and not re.search(r"hashpartitioning\(usr_id#\d+, other_toy", plan)
+
+
 def _star(spark, later: int) -> Star:
     """Players who come back if they played on their second day; ``later`` moves held-out users' second week."""
     first = dt.datetime(2026, 5, 1, 9)

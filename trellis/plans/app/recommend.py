@@ -1,24 +1,34 @@
-"""Toys to recommend, by what other owners of a player's toys own."""
+"""Toys to recommend, by what other owners of a player's toys own.
+
+A player's toys stand in one row as catalogue numbers, which follow the order of the names. All
+work on a player happens beside that row, so only players, never their candidates, are shuffled,
+unless the catalogue has too many similar toys to send to every task.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trellis.operators.keys import surrogate_key
 from trellis.session import checkpointed
 
+#: Pairs of similar toys that are sent to every task (about 40 MB); more are joined by a shuffle.
+BROADCAST_PAIRS = 1_000_000
+
 
-def toy_similarity(owned: DataFrame) -> DataFrame:
+def toy_similarity(collections: DataFrame) -> DataFrame:
     """Owners of both toys as a share of owners of either, for every two toys that somebody owns together.
 
-    ``owned`` has one row per user and toy. A user's pairs number at most the catalogue's, and are
-    counted before they move.
+    ``collections`` has one row per user with the distinct ``toys``. A user's pairs number at most
+    the catalogue's, and are counted before they move.
     """
-    owners = owned.groupBy("toy_name").agg(F.count(F.lit(1)).alias("owners"))
-    other = owned.select("usr_id", F.col("toy_name").alias("other_toy"))
-    both = owned.join(other, "usr_id").where("toy_name != other_toy").groupBy("toy_name", "other_toy").agg(F.count(F.lit(1)).alias("both"))
-    sized = both.join(owners, "toy_name").join(owners.select(F.col("toy_name").alias("other_toy"), F.col("owners").alias("other_owners")), "other_toy")
-    return sized.select("toy_name", "other_toy", (F.col("both") / (F.col("owners") + F.col("other_owners") - F.col("both"))).alias("score"))
+    owned = collections.select("toys", F.explode("toys").alias("toy"))
+    owners = owned.groupBy("toy").agg(F.count(F.lit(1)).alias("owners"))
+    pairs = owned.select("toy", F.explode("toys").alias("other_toy")).where("toy != other_toy")
+    both = pairs.groupBy("toy", "other_toy").agg(F.count(F.lit(1)).alias("both"))
+    sized = both.join(owners, "toy").join(owners.select(F.col("toy").alias("other_toy"), F.col("owners").alias("other_owners")), "other_toy")
+    return sized.select("toy", "other_toy", (F.col("both") / (F.col("owners") + F.col("other_owners") - F.col("both"))).alias("score"))
 
 
 def toy_recommendations(fact_toy_unlock: DataFrame, count: int = 5) -> DataFrame:
@@ -28,14 +38,19 @@ def toy_recommendations(fact_toy_unlock: DataFrame, count: int = 5) -> DataFrame
     a recommended toy there is owned or recommended too. So a user with n toys reads n + count - 1
     places of each list, and nothing is lost.
     """
-    owned = checkpointed(fact_toy_unlock.select("usr_id", "toy_name").distinct())
-    best_first = Window.partitionBy("toy_name").orderBy(F.desc("score"), "other_toy")
-    similar = toy_similarity(owned).withColumn("place", F.row_number().over(best_first))
-    sizes = owned.groupBy("usr_id").agg(F.count(F.lit(1)).alias("toys"))
-    near = owned.join(sizes, "usr_id").join(similar, "toy_name").where(F.col("place") < F.col("toys") + count)
-    reason = F.min(F.struct((-F.col("score")).alias("minus"), "toy_name"))
-    candidates = near.groupBy("usr_id", F.col("other_toy")).agg(reason.alias("reason"))
-    new = candidates.join(owned.withColumnRenamed("toy_name", "other_toy"), ["usr_id", "other_toy"], "left_anti")
+    owned = checkpointed(fact_toy_unlock.where("usr_id is not null and toy_name is not null").select("usr_id", "toy_name").distinct())
+    catalogue = checkpointed(surrogate_key(owned.select("toy_name").distinct(), "toy", ["toy_name"]).withColumn("toy", F.col("toy").cast("int")))
+    collections = checkpointed(owned.join(catalogue, "toy_name").groupBy("usr_id").agg(F.collect_list("toy").alias("toys")))
+    best_first = Window.partitionBy("toy").orderBy(F.desc("score"), "other_toy")
+    similar = checkpointed(toy_similarity(collections).withColumn("place", F.row_number().over(best_first)))
+    if similar.count() <= BROADCAST_PAIRS:
+        similar = F.broadcast(similar)
+    near = collections.repartition("usr_id").select("usr_id", "toys", F.explode("toys").alias("toy")).join(similar, "toy")
+    new = near.where((F.col("place") < F.size("toys") + count) & ~F.array_contains("toys", F.col("other_toy")))
+    reason = F.min(F.struct((-F.col("score")).alias("minus"), "toy"))
+    candidates = new.groupBy("usr_id", "other_toy").agg(reason.alias("reason"))
     position = F.row_number().over(Window.partitionBy("usr_id").orderBy("reason.minus", "other_toy"))
-    ranked = new.withColumn("position", position).where(F.col("position") <= count)
-    return ranked.select("usr_id", "position", F.col("other_toy").alias("toy_name"), F.col("reason.toy_name").alias("because_of"), (-F.col("reason.minus")).alias("score"))
+    ranked = candidates.withColumn("position", position).where(F.col("position") <= count)
+    named = ranked.join(catalogue.select(F.col("toy").alias("other_toy"), "toy_name"), "other_toy")
+    named = named.join(catalogue.select(F.col("toy").alias("_reason"), F.col("toy_name").alias("because_of")), F.col("reason.toy") == F.col("_reason"))
+    return named.select("usr_id", "position", "toy_name", "because_of", (-F.col("reason.minus")).alias("score"))
