@@ -308,3 +308,12 @@ def test_first_rank_rows_global(spark):
     no_null = spark.createDataFrame([(2, "a"), (1, "b"), (1, "c")], "t int, s string")
     assert sorted(r.s for r in first_rank_rows_global(with_null, "t").collect()) == ["a", "c"]
     assert sorted(r.s for r in first_rank_rows_global(no_null, "t").collect()) == ["b", "c"]
+
+
+@pytest.mark.parametrize("few", [False, True])
+def test_new_keys_are_found_with_at_most_one_shuffle_of_the_stored_ones(spark, few):
+    stored = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), (None, None)], "k string, n int")
+    incoming = spark.createDataFrame([("a", 1, 1), ("a", None, 2), ("b", None, 3), (None, None, 4), (None, 1, 5), ("c", 2, 6), ("c", 2, 7)], "k string, n int, v int")
+    new = insert_new_keys(stored, incoming, ["k", "n"], few)
+    assert sorted(r.v for r in new.collect()) == [2, 5, 6, 7]
+    assert new._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == int(few)

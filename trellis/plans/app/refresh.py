@@ -26,6 +26,8 @@ from trellis.sources.tables import SCHEMAS, read_if_exists
 
 #: The time that decides which export a raw row belongs to.
 EXPORT_TIMES = {"installs": "install_time", "launch_resume": "client_time", "ftue": "client_time", "toy_unlock": "client_time"}
+#: Up to so many rows, an export's keys are sent to every task instead of shuffling all stored keys.
+SMALL_EXPORT = 500_000
 _DIMENSIONS = {"dim_users": star.DIM_USERS_SCHEMA, "dim_ftue_steps": star.DIM_FTUE_STEPS_SCHEMA}
 
 
@@ -66,7 +68,8 @@ def load_export(spark: SparkSession, month: dt.date, raw: Mapping[str, DataFrame
     for name, fact in star.FACTS.items():
         rows = fact.clean(raw[fact.raw]).select(*fact.columns(), failed_rule(fact.missing()).alias("failed_rule"))
         before = earlier(_events(spark, target, name))
-        fresh = insert_new_keys(before, rows, fact.key).join(users.select("usr_id", F.lit(True).alias("_known")), "usr_id", "left")
+        few = raw[fact.raw].count() <= SMALL_EXPORT
+        fresh = insert_new_keys(before, rows, fact.key, few).join(users.select("usr_id", F.lit(True).alias("_known")), "usr_id", "left")
         state = F.when(F.col("failed_rule").isNotNull(), "rejected").when(F.col("_known"), "loaded").otherwise("waiting")
         released = before.where("state = 'waiting'").join(new_users, "usr_id", "left_semi").withColumn("state", F.lit("loaded"))
         save(fresh.withColumn("state", state).drop("_known").unionByName(released.drop("load_month")), name)
