@@ -112,6 +112,12 @@ def test_repeated_passages_go_from_larger_documents(spark, docs):
     assert {r.doc_id: bytes(r.kept) for r in got} == want
 
 
+def test_the_last_pass_over_passages_does_not_search_for_shared_pieces_again(spark, docs):
+    """Each block's places were found by the pass before, so only its texts and that pass's answers are read."""
+    read = {path.rsplit("/", 2)[-2] for path in repeated_passages.without_repeats(docs, Workspace(spark, "test")).inputFiles()}
+    assert read == {"blocks", "strings"}
+
+
 def test_language_model_scores_are_those_of_the_formula(spark, docs):
     texts = {i: ["<start>", *_words(t), "<end>"] for i, t in _texts(docs).items()}
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in texts}

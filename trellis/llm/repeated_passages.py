@@ -9,7 +9,8 @@ Two shortcuts keep nearly all suffixes out of the exchange and lose none. Equal
 equal smallest 24-byte pieces, so a first pass exchanges only those pieces, about one for every
 14 bytes, and suffixes go on only if their piece occurs in several documents. The same pass
 exchanges 128-byte stretches that start where a hash of the text says so; a stretch that a
-smaller document holds goes whole, and with it all suffixes within.
+smaller document holds goes whole, and with it all suffixes within. The places that a block asks
+about travel along as bits, so the last pass need not find them again.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 
-from trellis.llm.blocks import cut, from_planes, length_of, packed, to_planes
+from trellis.llm.blocks import cut, from_bits, from_planes, packed, to_bits, to_planes
 from trellis.llm.workspace import Workspace
 
 #: Longer pieces are more to exchange, but fewer of them are common phrases.
@@ -32,8 +33,8 @@ _STRETCH = 128
 _STARTS = np.uint64(15)
 _BASE = 0x9E3779B97F4A7C15
 _NO_ID = -(2**63)
-#: What keys are hashes of.
-_PIECES, _STRETCHES, _STRINGS = range(3)
+#: What keys are hashes of. Rows of ``_PLACES`` hold what a block found out about its own places instead.
+_PIECES, _STRETCHES, _STRINGS, _PLACES = range(4)
 _ASKED = "block long, kind int, bucket int, keys binary, docs binary"
 _KEPT = "doc_id long, n_bytes long, starts array<long>, stops array<long>, kept binary"
 
@@ -97,17 +98,21 @@ class _Suffixes:
                 self.runs[done] = run
         return run
 
-    def _hashes(self, length: int) -> np.ndarray:
-        """Hash of every run of ``length`` bytes, put together from runs of powers of two."""
+    def _hashes(self, length: int, at: np.ndarray | None = None) -> np.ndarray:
+        """Hash of the run of ``length`` bytes at each place, or at those of ``at``, put together from shorter runs."""
         out, done = None, 0
-        for size in (1 << i for i in reversed(range(length.bit_length())) if length >> i & 1):
+        while done < length:
+            size = 1 << min(4, (length - done).bit_length() - 1)
             run = self._run(size)
+            if at is not None:
+                run = run[at + done]
+            else:
+                run = run[done : max(done, len(self.values) - length + 1 + done)]
             if out is None:
-                out = run
+                out = run.copy()
             else:
-                n = max(0, len(run) - done)
-                out = out[:n] * np.uint64(pow(_BASE, size, 2**64))
-                out += run[done : done + n]
+                out *= np.uint64(pow(_BASE, size, 2**64))
+                out += run
             done += size
         mixed = out >> np.uint64(31)
         mixed ^= out
@@ -128,58 +133,68 @@ class _Suffixes:
             span *= 2
         return np.minimum(lowest[self.starts], lowest[self.starts + width - span])
 
-    def asked_pieces(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pieces, sorted, and whether several documents of this block hold them."""
-        new = np.flatnonzero(np.r_[True, (pieces[1:] != pieces[:-1]) | (self.doc[1:] != self.doc[:-1])]) if len(pieces) else []
-        order = np.lexsort((self.doc[new], pieces[new])) if len(pieces) else []
-        keys, doc = pieces[new][order], self.doc[new][order]
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-        last = np.r_[first[1:], len(keys)] - 1 if len(keys) else first
-        return keys[first], self.ids[doc[first]] != self.ids[doc[last]]
+    def string_hashes(self, at: np.ndarray) -> np.ndarray:
+        """Fingerprints of the strings at these places."""
+        return self._hashes(self.length, at)
+
+    def piece_runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Neighbouring strings of one text mostly share their piece: where each such run starts, and its piece."""
+        pieces = self.pieces()
+        new = np.flatnonzero(np.r_[True, (pieces[1:] != pieces[:-1]) | (self.doc[1:] != self.doc[:-1])]) if len(pieces) else np.zeros(0, np.int64)
+        return new, pieces[new]
 
     def stretches(self) -> tuple[np.ndarray, np.ndarray]:
         """Places and hashes of stretches within one text."""
         if len(self.values) < _STRETCH or self.length > _STRETCH:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        hashes = self._hashes(_STRETCH)
-        at = np.flatnonzero(self._piece_hashes[: len(hashes)] & _STARTS == 0)
+        at = np.flatnonzero(self._piece_hashes[: len(self.values) - _STRETCH + 1] & _STARTS == 0)
         at = at[at + _STRETCH <= (self.begins + self.sizes)[self.text_at(at)]]
-        return at, hashes[at]
+        return at, self._hashes(_STRETCH, at)
 
     def text_at(self, places: np.ndarray) -> np.ndarray:
         """Number of the text that holds each place."""
         return np.searchsorted(self.begins + self.sizes, places, "right")
 
-    def smallest(self, hashes: np.ndarray, ids: np.ndarray, told: pd.DataFrame) -> np.ndarray:
-        """Smallest document known to hold each string, here or, where told, elsewhere."""
-        keys, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        least = ids[first]
-        least[np.searchsorted(keys, from_planes(told["keys"], np.uint64))] = from_planes(told["docs"], np.int64)
-        return least[place]
-
-    def gone_stretches(self, told: pd.DataFrame) -> np.ndarray:
-        """Places of stretches that a smaller document holds."""
+    def gone_stretches(self, told: np.ndarray) -> np.ndarray:
+        """Places of stretches that a smaller document holds, here or, by the hashes ``told``, elsewhere."""
         at, hashes = self.stretches()
-        ids = self.ids[self.text_at(at)]
-        return at[self.smallest(hashes, ids, told) < ids]
-
-    def open_strings(self, pieces: pd.DataFrame, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Strings with a shared piece and outside all ``gone`` stretches: places, fingerprints, ids."""
-        found = self.pieces()
-        own, inside = self.asked_pieces(found)
-        shared = np.unique(np.concatenate([own[inside], from_planes(pieces["keys"], np.uint64)]))
-        if not len(shared) or not len(found):
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        settled = covered(gone, _STRETCH - self.length + 1, len(self.values))[self.starts] if self.length <= _STRETCH else False
-        at = np.minimum(np.searchsorted(shared, found), len(shared) - 1)
-        some = np.flatnonzero((shared[at] == found) & ~np.asarray(settled))
-        return self.starts[some], self._hashes(self.length)[self.starts[some]], self.ids[self.doc[some]]
+        return at[_distinct(hashes, self.ids[self.text_at(at)])[2] | _among(told, hashes)]
+
+    def open_strings(self, told: np.ndarray, gone: np.ndarray) -> np.ndarray:
+        """Places of strings with a shared piece and outside all ``gone`` stretches; ``told`` are pieces shared with other blocks."""
+        new, found = self.piece_runs()
+        later = _distinct(found, self.ids[self.doc[new]])[2]
+        shared = np.sort(np.concatenate([found[later], told]))
+        some = self.starts[np.repeat(_among(shared, found), np.diff(np.r_[new, len(self.starts)]))]
+        if self.length <= _STRETCH and len(gone):
+            some = some[~covered(gone, _STRETCH - self.length + 1, len(self.values))[some]]
+        return some
+
+
+def _distinct(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct hashes, the smallest id of each, and which places repeat one of a smaller id; ids must ascend."""
+    order = np.argsort(hashes, kind="stable")
+    ordered, owners = hashes[order], ids[order]
+    new = np.r_[True, ordered[1:] != ordered[:-1]] if len(ordered) else np.zeros(0, bool)
+    first = np.flatnonzero(new)
+    later = np.empty(len(hashes), bool)
+    later[order] = owners > np.repeat(owners[first], np.diff(np.r_[first, len(ordered)]))
+    return ordered[first], owners[first], later
+
+
+def _among(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
 
 
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
-    """Which of ``size`` places lie within ``length`` of a start."""
-    change = np.bincount(starts, minlength=size + length + 1) - np.bincount(starts + length, minlength=size + length + 1)
-    return np.cumsum(change)[:size] > 0
+    """Which of ``size`` places lie within ``length`` of a start; no start comes twice."""
+    change = np.zeros(size + length + 1, np.int32)
+    change[starts] += 1
+    change[starts + length] -= 1
+    return np.cumsum(change, dtype=np.int32)[:size] > 0
 
 
 def _each(frame: pd.DataFrame, length: int) -> Iterator[tuple[int, _Suffixes]]:
@@ -191,10 +206,9 @@ def _rows(block: int, kind: int, keys: np.ndarray, docs: np.ndarray, buckets: in
     return [(block, kind, b, to_planes(keys[part]), to_planes(docs[part])) for b, part in cut(keys, buckets)]
 
 
-def _first_rows(block: int, kind: int, hashes: np.ndarray, ids: np.ndarray, buckets: int) -> list[tuple]:
-    """Distinct hashes with the smallest document here; texts stand in order of id."""
-    keys, first = np.unique(hashes, return_index=True)
-    return _rows(block, kind, keys, ids[first], buckets)
+def _told(frame: pd.DataFrame, kind: int) -> np.ndarray:
+    """The hashes of one kind that a block was told of, sorted."""
+    return np.sort(from_planes(frame["keys"][frame["kind"] == kind], np.uint64))
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -202,48 +216,54 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
 
 
 def _answered(frame: pd.DataFrame) -> pd.DataFrame:
-    return _shared_pieces(frame) if frame["kind"].iloc[0] == _PIECES else _smallest_holders(frame)
+    kind = frame["kind"].iloc[0]
+    if kind == _PLACES:
+        return frame
+    return _shared_pieces(frame) if kind == _PIECES else _smallest_holders(frame)
 
 
 def _shared_pieces(frame: pd.DataFrame) -> pd.DataFrame:
     """For one bucket, each block's pieces that other blocks hold too."""
-    distinct, place, count = np.unique(from_planes(frame["keys"], np.uint64), return_inverse=True, return_counts=True)
-    rows, start = [], 0
-    for block, keys in zip(frame["block"], frame["keys"], strict=True):
-        stop = start + length_of(keys, np.uint64)
-        found = distinct[place[start:stop][count[place[start:stop]] > 1]]
+    asked = [from_planes([keys], np.uint64) for keys in frame["keys"]]
+    every = np.sort(np.concatenate(asked))
+    shared = every[1:][every[1:] == every[:-1]]
+    rows = []
+    for block, keys in zip(frame["block"], asked, strict=True):
+        found = keys[_among(shared, keys)]
         if len(found):
             rows.append((block, _PIECES, int(frame["bucket"].iloc[0]), to_planes(found), b""))
-        start = stop
     return _frame(rows)
 
 
 def _smallest_holders(frame: pd.DataFrame) -> pd.DataFrame:
-    """For one bucket, each block's strings that a smaller document elsewhere holds."""
+    """For one bucket, each block's strings that a document elsewhere holds whose id is below all of the block's own holders."""
     levels, kind = SuffixLevels(), int(frame["kind"].iloc[0])
     batches = [(b, from_planes([k], np.uint64), from_planes([d], np.int64)) for b, k, d in zip(frame["block"], frame["keys"], frame["docs"], strict=True)]
     for _, keys, docs in batches:
         levels.add(keys, docs)
     rows = []
     for block, keys, docs in batches:
-        holder = levels.smallest(keys, docs)
-        less = holder < docs
+        less = levels.smallest(keys, docs) < docs
         if less.any():
-            rows.append((block, kind, int(frame["bucket"].iloc[0]), to_planes(keys[less]), to_planes(holder[less])))
+            rows.append((block, kind, int(frame["bucket"].iloc[0]), to_planes(keys[less]), b""))
     return _frame(rows)
 
 
-def _cleaned(texts: _Suffixes, told: dict[int, pd.DataFrame]) -> Iterator[tuple]:
-    stretches = texts.gone_stretches(told[_STRETCHES])
-    at, prints, ids = texts.open_strings(told[_PIECES], stretches)
-    strings = at[texts.smallest(prints, ids, told[_STRINGS]) < ids]
+def _cleaned(texts: _Suffixes, places: bytes, repeated: bytes, told: np.ndarray) -> Iterator[tuple]:
+    """Texts without their repeated strings: those known from this block or by the hashes ``told``."""
     size = len(texts.values)
-    gone = covered(strings, texts.length, size) | covered(stretches, _STRETCH, size)
-    for doc_id, text, begin, size in zip(texts.ids.tolist(), texts.texts, texts.begins, texts.sizes, strict=True):
-        flags = np.r_[False, gone[begin : begin + size], False]
-        edges = np.flatnonzero(flags[1:] != flags[:-1])
-        kept = np.frombuffer(text, np.uint8)[~flags[1:-1]].tobytes()
-        yield (None if doc_id == _NO_ID else doc_id, int(size), edges[::2], edges[1::2], kept)
+    asked, gone = from_bits(places, 2 * size).reshape(2, size)
+    at = np.flatnonzero(asked)
+    strings = at[from_bits(repeated, len(at)) | _among(told, texts.string_hashes(at))]
+    gone = gone | covered(strings, texts.length, size)
+    for doc_id, text, begin, size in zip(texts.ids.tolist(), texts.texts, texts.begins.tolist(), texts.sizes.tolist(), strict=True):
+        here = gone[begin : begin + size]
+        edges, kept = np.zeros(0, np.int64), text
+        if here.any():
+            flags = np.concatenate([[False], here, [False]])
+            edges = np.flatnonzero(flags[1:] != flags[:-1])
+            kept = np.frombuffer(text, np.uint8)[~here].tobytes()
+        yield (None if doc_id == _NO_ID else doc_id, size, edges[::2], edges[1::2], kept)
 
 
 def without_repeats(docs: DataFrame, workspace: Workspace, length: int = 50, block: int = 2 << 20) -> DataFrame:
@@ -261,22 +281,27 @@ def without_repeats(docs: DataFrame, workspace: Workspace, length: int = 50, blo
     def ask_pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for number, texts in _each(frame, length):
-                keys, _ = texts.asked_pieces(texts.pieces())
+                keys = np.sort(texts.piece_runs()[1])
+                keys = keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
                 at, hashes = texts.stretches()
-                rows = _rows(number, _PIECES, keys, keys[:0], buckets)
-                yield _frame(rows + _first_rows(number, _STRETCHES, hashes, texts.ids[texts.text_at(at)], buckets))
+                stretches, ids, _ = _distinct(hashes, texts.ids[texts.text_at(at)])
+                yield _frame(_rows(number, _PIECES, keys, keys[:0], buckets) + _rows(number, _STRETCHES, stretches, ids, buckets))
 
     def ask_strings(own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for number, texts in _each(own, length):
-            gone = texts.gone_stretches(told[told["kind"] == _STRETCHES])
-            _, prints, ids = texts.open_strings(told[told["kind"] == _PIECES], gone)
-            rows += _first_rows(number, _STRINGS, prints, ids, buckets)
+            gone = texts.gone_stretches(_told(told, _STRETCHES))
+            at = texts.open_strings(_told(told, _PIECES), gone)
+            keys, ids, repeated = _distinct(texts.string_hashes(at), texts.ids[texts.text_at(at)])
+            places = np.zeros((2, len(texts.values)), bool)
+            places[0, at], places[1] = True, covered(gone, _STRETCH, len(texts.values))
+            rows += _rows(number, _STRINGS, keys, ids, buckets)
+            rows.append((number, _PLACES, number % buckets, to_bits(places), to_bits(repeated)))
         return _frame(rows)
 
     def clean(own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-        by_kind = {kind: told[told["kind"] == kind] for kind in (_PIECES, _STRETCHES, _STRINGS)}
-        rows = [x for _, texts in _each(own, length) for x in _cleaned(texts, by_kind)]
+        known = told[told["kind"] == _PLACES].iloc[0] if len(own) else None
+        rows = [x for _, texts in _each(own, length) for x in _cleaned(texts, known["keys"], known["docs"], _told(told, _STRINGS))]
         return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "starts", "stops", "kept"]).astype({"doc_id": "Int64"})
 
     first = workspace.save(blocks.mapInPandas(ask_pieces, _ASKED).groupBy("kind", "bucket").applyInPandas(_answered, _ASKED), "pieces")
@@ -286,4 +311,4 @@ def without_repeats(docs: DataFrame, workspace: Workspace, length: int = 50, blo
         "strings",
     )
     workspace.release()
-    return blocks.groupBy("block").cogroup(first.unionByName(second).groupBy("block")).applyInPandas(clean, _KEPT)
+    return blocks.groupBy("block").cogroup(second.groupBy("block")).applyInPandas(clean, _KEPT)
