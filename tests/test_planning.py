@@ -13,11 +13,12 @@ import pytest
 from trellis.plans.app.forget import forget_inactive
 from trellis.plans.app.recommend import toy_recommendations
 from trellis.plans.app.returning import return_prediction
-from trellis.plans.app.star import FACTS, Star, read_star, star_load
+from trellis.plans.app.star import FACTS, Star, fact_sessions, read_star, star_load
 from trellis.plans.delivery.arrival import USUAL_MINUTES, arrival_prediction, peak_load
 from trellis.plans.epidemic.forecast import case_forecast
 from trellis.plans.loyalty.joining import join_effect
 from trellis.plans.property.index import price_index
+from trellis.session import saved
 from trellis.sources.tables import SCHEMAS
 
 DAY = dt.date.fromisoformat
@@ -101,6 +102,29 @@ def test_inactive_players_leave_every_stored_table(spark):
     assert all(r.rows_removed == 0 for r in forget_inactive(spark, target).collect())
 
 
+def test_loaded_events_are_not_shuffled_to_meet_all_users(spark):
+    """Only users without an install are sent to the events, however many users there are."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(5000).selectExpr("sha1(string(id)) as usr_id").write.parquet(f"{folder}/users")
+    users = spark.read.parquet(f"{folder}/users")
+    launches = spark.createDataFrame([("who", 1, "2026-03-01 00:00:00", None, 6, None)], SCHEMAS["launch_resume"])
+    launches = launches.unionByName(users.selectExpr("usr_id", "1 session_id", "'2026-03-01 00:00:00' client_time", "'' event_client_time_local", "6 time_spent", "0 time_between_sessions"))
+    plans = []
+
+    def keep(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return saved(rows)
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        loaded, rejected = fact_sessions(launches, users, keep)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
+    assert loaded.count() == 5000 and [(r.usr_id, r.failed_rule) for r in rejected.collect()] == [("who", "unknown_user")]
+
+
 def test_busiest_moments_equal_a_count_of_every_minute(spark):
     rng = np.random.default_rng(3)
     base = dt.datetime(2026, 1, 1, 22)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trellis.plans.app.star import FACTS, STAR_TABLES, read_star
-from trellis.session import checkpointed
+from trellis.session import saved
 from trellis.sources.tables import write_table
 
 INACTIVE_SINCE = dt.date(2026, 5, 1)
@@ -30,13 +30,13 @@ def forget_inactive(spark: SparkSession, target: str, since: dt.date = INACTIVE_
     folder before the first table is replaced, and only what stays: no copy of a forgotten user
     remains there. The user table is replaced last, so a run that broke off can be repeated.
     """
-    active = checkpointed(active_users(spark, target, since))
+    active = saved(active_users(spark, target, since))
     inactive = spark.read.parquet(f"{target}/dim_users").select("usr_id").join(active, "usr_id", "left_anti")
     before, kept = {}, {}
     for name in [*FACTS, *[f"rejected/{name}" for name in FACTS], "dim_users"]:
         stored = spark.read.parquet(f"{target}/{name}")
         before[name] = stored.count()
-        kept[name] = checkpointed(stored.join(inactive, "usr_id", "left_anti").select(*stored.columns))
+        kept[name] = saved(stored.join(inactive, "usr_id", "left_anti").select(*stored.columns))
     for name, rows in kept.items():
         write_table(rows, f"{target}/{name}")
     counts = []
