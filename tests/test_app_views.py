@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from trellis.plans.app import views
-from trellis.plans.app.star import Star
+from trellis.plans.app.star import Star, star_load
+from trellis.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +129,20 @@ def test_views_are_published_with_their_row_counts(spark, busy):
         "toy_unlock_summary": 3, "retention_by_ftue": 3, "platform_comparison": 2, "hourly_heatmap": 5, "user_features": 3,
     }
     assert {name: df.count() for name, df in views.metrics(busy).items()} == {f"app_{name}": n for name, n in counts.items()}
+
+
+def test_metrics_read_the_session_facts_only_for_the_heatmap(spark):
+    """Sessions are summed by user and date once; the other metrics start from those sums."""
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/star"
+    raw = {
+        "installs": [("a", "ios", "2026-03-02 08:00:00")],
+        "launch_resume": [("a", 1, "2026-03-03 08:00:00", None, 6, None), ("a", 2, "2026-03-09 08:00:00", None, 4, None)],
+        "ftue": [("a", "scan", "finish", 1, "2026-03-02 08:06:00", 0)],
+        "toy_unlock": [("a", 1, "2026-03-02 08:08:00", 1, "Robot", None, True, None)],
+    }
+    star = star_load(spark, *[spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in raw.items()], target)
+    found = views.metrics(star)
+    assert {name for name, df in found.items() if any("/fact_sessions/" in path for path in df.inputFiles())} == {"app_hourly_heatmap"}
+    assert [tuple(r) for r in found["app_sessions_week1"].collect()] == [("a", 1, 1, 6)]
+    assert sorted(map(tuple, found["app_daily_sessions"].collect())) == [("a", 1, 1, 6), ("a", 7, 1, 4)]
+    assert [tuple(r) for r in found["app_user_features"].collect()] == [("a", 1, 6, 1, 1)]
